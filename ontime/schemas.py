@@ -112,3 +112,26 @@ CARRIER_LOOKUP_SCHEMA = T.StructType(
 def column_type(name: str) -> T.DataType:
     """Spark type of a flight column."""
     return dict(FLIGHT_COLUMNS)[name]
+
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType(), True),
+        T.StructField("month", T.IntegerType(), True),
+        T.StructField("op_unique_carrier", T.StringType(), True),
+        T.StructField("origin_airport_id", T.IntegerType(), True),
+        T.StructField("dest_airport_id", T.IntegerType(), True),
+        T.StructField("max_arr_delay", T.DoubleType(), True),
+        T.StructField("max_arr_delay_fl_date", T.DateType(), True),
+        T.StructField("avg_arr_delay", T.DoubleType(), True),
+        T.StructField("med_arr_delay", T.DoubleType(), True),
+        T.StructField("avg_time_recovered", T.DoubleType(), True),
+        T.StructField("nr_diverted", T.DoubleType(), True),
+        T.StructField("avg_airtime", T.DoubleType(), True),
+        T.StructField("flight_count", T.LongType(), True),
+        T.StructField("nr_cancelled", T.DoubleType(), True),
+        T.StructField("airline", T.StringType(), True),
+        T.StructField("origin_airport", T.StringType(), True),
+        T.StructField("dest_airport", T.StringType(), True),
+    ]
+)
