@@ -139,20 +139,20 @@ def flight_rejects(flights: DataFrame) -> DataFrame:
     )
 
 
-# Row-by-row user functions of the slow baseline.  They are built lazily so
+# Row-by-row user functions of the slow baseline.  They are built inside
+# the factories so that they are shipped to the Python workers by value and
+# need no installed package there; building them lazily also means that
 # importing this module starts no Python worker.
 
-def _replace_null(value, default):
-    return default if value is None else value
-
-
-def _all_present(*values):
-    return all(v is not None for v in values)
-
-
 def _replace_null_udf():
-    return F.udf(_replace_null, T.FloatType(), useArrow=True)
+    def replace_null(value, default):
+        return default if value is None else value
+
+    return F.udf(replace_null, T.FloatType(), useArrow=True)
 
 
 def _all_present_udf():
-    return F.udf(_all_present, T.BooleanType(), useArrow=True)
+    def all_present(*values):
+        return all(v is not None for v in values)
+
+    return F.udf(all_present, T.BooleanType(), useArrow=True)
