@@ -19,14 +19,15 @@ from ontime.operators.cleaning import FLIGHT_DATE, completed_flights
 
 LATE_MINUTES = 15.0
 
-# Schedule features known before departure.
+# Features known when the aircraft leaves the gate: the schedule (carrier,
+# route, calendar, distance) and the departure delay.
 CATEGORICAL_FEATURES = ["op_unique_carrier", "origin_airport_id", "dest_airport_id", "month", "day_of_week"]
-NUMERIC_FEATURES = ["distance"]
+NUMERIC_FEATURES = ["distance", "dep_delay_new"]
 
 
 def schedule_features(valid: DataFrame) -> DataFrame:
     """Completed flights with a 0/1 ``label`` (arrived 15+ minutes late) and
-    their schedule features; the weekday comes from the parsed date."""
+    their features at departure; the weekday comes from the parsed date."""
     return completed_flights(valid).select(
         "year",
         "month",
@@ -36,6 +37,7 @@ def schedule_features(valid: DataFrame) -> DataFrame:
         F.col("dest_airport_id").cast("string").alias("dest_airport_id"),
         (F.weekday(FLIGHT_DATE) + 1).cast("string").alias("day_of_week"),
         F.coalesce(F.col("distance").cast("double"), F.lit(0.0)).alias("distance"),
+        F.coalesce(F.nanvl(F.col("dep_delay_new").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("dep_delay_new"),
         F.when(F.col("arr_delay_new") >= LATE_MINUTES, 1.0).otherwise(0.0).alias("label"),
     ).withColumn("month", F.col("month").cast("string"))
 
@@ -73,15 +75,14 @@ def route_month_profiles(clean: DataFrame) -> DataFrame:
     pooled over years, months without flights filled with the route mean."""
     arr = F.col("arr_delay_new").cast("double")
     keys = ["op_unique_carrier", "origin_airport_id", "dest_airport_id"]
-    by_month = (
+    # One partially aggregated pass: a conditional mean per calendar month.
+    monthly = [F.avg(F.when(F.col("month") == m, arr)).alias(f"__m{m}") for m in range(1, 13)]
+    prof = (
         clean.where(F.col("month").between(1, 12))
         .groupBy(*keys)
-        .pivot("month", list(range(1, 13)))
-        .agg(F.avg(arr))
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg(arr).alias("route_avg"), *monthly)
     )
-    overall = clean.groupBy(*keys).agg(F.avg(arr).alias("route_avg"), F.count(F.lit(1)).alias("flights"))
-    prof = by_month.join(overall, keys, "inner")
-    cols = [F.coalesce(F.col(str(m)), F.col("route_avg")).alias(f"m{m:02d}") for m in range(1, 13)]
+    cols = [F.coalesce(F.col(f"__m{m}"), F.col("route_avg")).alias(f"m{m:02d}") for m in range(1, 13)]
     return prof.select(*keys, "flights", "route_avg", *cols)
 
 

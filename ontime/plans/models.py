@@ -11,7 +11,8 @@ from ontime.plans import inputs
 
 
 def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on every year but the latest and score the latest year's flights.
+    """Predict late arrival at departure: train on every year but the latest
+    and score the latest year's flights.
 
     Holding out the most recent year tests the model the way it is used:
     trained on the past, applied to new flights.
