@@ -32,6 +32,20 @@ def with_parsed_date(df: DataFrame, source: str = "fl_date", target: str = "fl_d
     return df.withColumn(target, parse_flight_date(source))
 
 
+def with_date_once(df: DataFrame, source: str = "fl_date", target: str = "fl_date") -> DataFrame:
+    """Add the parsed date as ``target`` and keep only rows where it parses.
+
+    A filter on a computed column is pushed below the projection that
+    computes it, so Spark would parse every date twice: once to filter and
+    once to project.  Producing the date through a one-element ``explode``
+    keeps the filter above the generator, so each date is parsed once.
+    """
+    cols = [c for c in df.columns if c != target]
+    return df.select(*cols, F.explode(F.array(parse_flight_date(source))).alias(target)).where(
+        F.col(target).isNotNull()
+    )
+
+
 def valid_row(date_col: str = FLIGHT_DATE) -> Column:
     """Predicate of the cleaning filter on a frame that carries a parsed date."""
     return (
@@ -45,7 +59,10 @@ def valid_row(date_col: str = FLIGHT_DATE) -> Column:
 def keep_valid(flights: DataFrame) -> DataFrame:
     """Raw flight rows that pass the cleaning filter, all columns kept as
     stored, plus ``flight_date``: the parsed date."""
-    return flights.withColumn(FLIGHT_DATE, parse_flight_date("fl_date")).where(valid_row())
+    present = flights.where(
+        F.col("year").isNotNull() & F.col("origin_airport_id").isNotNull() & F.col("dest_airport_id").isNotNull()
+    )
+    return with_date_once(present, "fl_date", FLIGHT_DATE)
 
 
 def completed_flights(df: DataFrame) -> DataFrame:
@@ -102,9 +119,13 @@ def clean_flights(flights: DataFrame, engine: str = "native") -> DataFrame:
     ``fl_date`` becomes a DATE and a missing or NaN arr_delay_new becomes 0.
     Repeated rows stay repeated; NULL month or carrier stay NULL.
     """
-    df = project_flights(flights).withColumn("fl_date", parse_flight_date("fl_date"))
-    df = drop_incomplete(df, REQUIRED_COLUMNS, engine=engine)
-    return fill_defaults(df, {"arr_delay_new": 0.0}, engine=engine)
+    df = project_flights(flights)
+    if engine == "udf":
+        df = df.withColumn("fl_date", parse_flight_date("fl_date"))
+        df = drop_incomplete(df, REQUIRED_COLUMNS, engine=engine)
+    else:
+        df = with_date_once(drop_incomplete(df, ["year", "origin_airport_id", "dest_airport_id"]), "fl_date", "fl_date")
+    return fill_defaults(df, {"arr_delay_new": 0.0}, engine=engine).select(*CLEAN_COLUMNS)
 
 
 def arrival_delay_or_zero(c: str = "arr_delay_new") -> Column:
@@ -125,18 +146,17 @@ def flight_rejects(flights: DataFrame) -> DataFrame:
         .when(F.col("fl_date").isNull(), "missing_date")
         .when(parsed.isNull(), "bad_date")
     )
-    return (
-        flights.select(
-            reason.alias("reason"),
-            "year",
-            "month",
-            "fl_date",
-            "op_unique_carrier",
-            "origin_airport_id",
-            "dest_airport_id",
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    # The reason is produced through a one-element explode so the filter
+    # below does not evaluate (and parse) it a second time.
+    return flights.select(
+        F.explode(F.array(reason)).alias("reason"),
+        "year",
+        "month",
+        "fl_date",
+        "op_unique_carrier",
+        "origin_airport_id",
+        "dest_airport_id",
+    ).where(F.col("reason").isNotNull())
 
 
 # Row-by-row user functions of the slow baseline.  They are built inside

@@ -42,8 +42,8 @@ def quality_summary(flights: DataFrame) -> DataFrame:
     copies, so one shuffle (the full-row grouping, which also finds the
     repeats) serves every column.
     """
-    g = row_copies(flights)
-    parsed = parse_flight_date("fl_date")
+    g = row_copies(flights).withColumn("__parsed", parse_flight_date("fl_date"))
+    parsed = F.col("__parsed")
     w = F.col("copies")
 
     def weighted(cond: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.numeric import round2
 from ontime.operators.cleaning import clean_flights
-from ontime.operators.joins import join_on_keys, lookup
+from ontime.operators.joins import is_small, join_on_keys, lookup
 from ontime.operators.stats import route_month_stats
 from ontime.schemas import REPORT_COLUMNS, REPORT_KEY
 
@@ -30,9 +30,18 @@ def add_names(
     The airport dimension is joined twice, in two roles; no lookup id column
     is left behind.  Unknown ids give NULL names.
     """
-    out = lookup(df, carriers, "op_unique_carrier", "airline", strategy)
-    out = lookup(out, airports, "origin_airport_id", "origin_airport", strategy)
-    return lookup(out, airports, "dest_airport_id", "dest_airport", strategy)
+    # Size-check each dimension once, then join it in every role.
+    carrier_way = _resolve(carriers, strategy)
+    airport_way = _resolve(airports, strategy)
+    out = lookup(df, carriers, "op_unique_carrier", "airline", carrier_way)
+    out = lookup(out, airports, "origin_airport_id", "origin_airport", airport_way)
+    return lookup(out, airports, "dest_airport_id", "dest_airport", airport_way)
+
+
+def _resolve(dim: DataFrame, strategy: str) -> str:
+    if strategy != "auto":
+        return strategy
+    return "broadcast" if is_small(dim) else "none"
 
 
 def route_month_report(

@@ -1,27 +1,22 @@
 """Grouped statistics of cleaned flights.
 
-All measures of the route-month report are computed in ONE aggregate, so
-the flights are scanned once and shuffled once on the grouping key.  Every
-measure is partially aggregated before the shuffle (sum, count, max,
-max_by and the quantile sketch all merge), so a hot key such as the hub
-route only sends one partial row per task across the network.
+All measures of the route-month report come from one scan of the flights,
+partially aggregated on each task to one row per (group, delay value)
+before the first shuffle, so a hot key such as the hub route sends only a
+few small rows per task across the network.  Every aggregate buffer is
+fixed-width, so Spark plans code-generated hash aggregates throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ontime.functions.dates import unix_day
 from ontime.functions.numeric import round2
 from ontime.schemas import REPORT_KEY
 
-# Relative accuracy of the approximate median: the returned value's rank is
-# within n / MEDIAN_ACCURACY of the exact median rank.
-MEDIAN_ACCURACY = 10000
-
 # Order of the measures in the report.
 MEASURES = [
     "max_arr_delay",
@@ -36,63 +31,106 @@ MEASURES = [
 ]
 
 
-def _worst(arr: Column, date: Column) -> Column:
-    # Largest delay first, then the earliest date: the struct orders by arr,
-    # then by the negated day number.  NaN sorts above every number, as in max().
-    return F.max(F.struct(arr.alias("arr"), (-unix_day(date)).alias("neg_day"), date.alias("date")))
-
-
-def measure_columns(arr: str = "arr_delay_new", date: str = "fl_date") -> dict[str, Column]:
-    """The nine report measures as aggregate expressions over clean flights."""
+def _value_counts(clean: DataFrame, keys: Sequence[str], arr: str, date: str) -> DataFrame:
+    """Stage 1: one row per (key, arrival delay value) with the counts and
+    sums every measure needs.  All buffers are fixed-width, so this is a
+    code-generated hash aggregate, partially aggregated before the shuffle."""
     a = F.col(arr).cast("double")
-    worst = _worst(a, F.col(date))
-    return {
-        "max_arr_delay": round2(worst["arr"]),
-        "max_arr_delay_fl_date": worst["date"],
-        "avg_arr_delay": round2(F.avg(a)),
-        "med_arr_delay": round2(F.percentile_approx(a, 0.5, MEDIAN_ACCURACY)),
-        "avg_time_recovered": round2(F.avg(F.col("dep_delay_new").cast("double") - a)),
-        "nr_diverted": F.sum(F.col("diverted").cast("double")),
-        "avg_airtime": round2(F.avg(F.col("air_time").cast("double"))),
-        "flight_count": F.count(F.lit(1)),
-        "nr_cancelled": F.sum(F.col("cancelled").cast("double")),
-    }
+    dep = F.col("dep_delay_new").cast("double")
+    return clean.groupBy(*keys, a.alias("__arr")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min(date).alias("__first_date"),
+        F.count(dep).alias("__n_dep"),
+        F.sum(dep).alias("__s_dep"),
+        F.sum(F.col("diverted").cast("double")).alias("__s_div"),
+        F.sum(F.col("cancelled").cast("double")).alias("__s_canc"),
+        F.sum(F.col("air_time").cast("double")).alias("__s_air"),
+        F.count(F.col("air_time")).alias("__n_air"),
+    )
 
 
 def route_month_stats(
-    clean: DataFrame, keys: Sequence[str] = REPORT_KEY, measures: Sequence[str] | None = None
+    clean: DataFrame,
+    keys: Sequence[str] = REPORT_KEY,
+    measures: Sequence[str] | None = None,
+    arr: str = "arr_delay_new",
+    date: str = "fl_date",
 ) -> DataFrame:
     """Group clean flights on ``keys`` and compute the named measures.
 
-    ``measures`` defaults to all nine of :data:`MEASURES`.  NULL keys form
-    their own groups.  Worst-delay struct and the measures that derive from
-    it share one aggregate buffer.
+    ``measures`` defaults to all nine of :data:`MEASURES`; NULL keys form
+    their own groups.  The flights are aggregated once to one row per
+    (group, delay value); a running count over each group's distinct delay
+    values then gives the exact median (the value at rank ceil(n/2)), and
+    a final aggregate on the same partitioning gives every measure:
+
+    * max delay and its earliest date: the largest value row and its first date;
+    * means: sums over value rows divided by counts;
+    * recovered minutes: (sum dep - sum arr over rows with a departure delay) / count.
+
+    The window sorts only distinct delay values of one group (bounded by the
+    value domain, not by the group's flights), so a hot route does not put
+    its flights into one sorting task.  NaN delays sort above every number.
     """
     wanted = list(measures or MEASURES)
     unknown = set(wanted) - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
-    exprs = measure_columns()
-    # max_arr_delay and its date both read the worst-delay struct; aggregate
-    # it once and project both fields afterwards.
-    needs_worst = {"max_arr_delay", "max_arr_delay_fl_date"} & set(wanted)
-    aggs = []
-    if needs_worst:
-        a = F.col("arr_delay_new").cast("double")
-        aggs.append(_worst(a, F.col("fl_date")).alias("__worst"))
-    for m in wanted:
-        if m not in ("max_arr_delay", "max_arr_delay_fl_date"):
-            aggs.append(exprs[m].alias(m))
-    grouped = clean.groupBy(*keys).agg(*aggs)
-    out = []
-    for m in wanted:
-        if m == "max_arr_delay":
-            out.append(round2(F.col("__worst.arr")).alias(m))
-        elif m == "max_arr_delay_fl_date":
-            out.append(F.col("__worst.date").alias(m))
-        else:
-            out.append(F.col(m))
-    return grouped.select(*keys, *out)
+    keys = list(keys)
+    vc = _value_counts(clean, keys, arr, date)
+    if "med_arr_delay" in wanted:
+        ordered = Window.partitionBy(*keys).orderBy(F.col("__arr").asc()).rowsBetween(Window.unboundedPreceding, 0)
+        whole = Window.partitionBy(*keys)
+        vc = vc.withColumn("__cum", F.sum("__n").over(ordered)).withColumn("__total", F.sum("__n").over(whole))
+    x = F.col("__arr")
+    n_dep = F.sum("__n_dep")
+    arr_with_dep = F.sum(F.when(F.col("__n_dep") > 0, x * F.col("__n_dep")).otherwise(F.lit(0.0)))
+    exprs = {
+        "max_arr_delay": round2(F.max(x)),
+        "max_arr_delay_fl_date": F.max_by("__first_date", x),
+        "avg_arr_delay": round2(F.sum(x * F.col("__n")) / F.sum("__n")),
+        "med_arr_delay": round2(F.min(F.when(F.col("__cum") >= F.ceil(F.col("__total") / 2), x))),
+        "avg_time_recovered": round2(F.when(n_dep > 0, (F.sum("__s_dep") - arr_with_dep) / n_dep)),
+        "nr_diverted": F.sum("__s_div"),
+        "avg_airtime": round2(F.when(F.sum("__n_air") > 0, F.sum("__s_air") / F.sum("__n_air"))),
+        "flight_count": F.sum("__n").cast("long"),
+        "nr_cancelled": F.sum("__s_canc"),
+    }
+    return vc.groupBy(*keys).agg(*[exprs[m].alias(m) for m in wanted])
+
+
+# Rank accuracy of the quantile sketch used by the single-aggregate form:
+# the returned median's rank is within n / SKETCH_ACCURACY of ceil(n / 2).
+SKETCH_ACCURACY = 10000
+
+
+def mergeable_route_month_stats(clean: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """All nine measures as ONE aggregate of mergeable buffers.
+
+    This form suits streaming state, where each group keeps one buffer per
+    measure across micro-batches: the worst delay and its earliest date
+    are a max over (delay, -day, date) structs and the median comes from a
+    quantile sketch (approximate: rank error below n / SKETCH_ACCURACY).
+    """
+    a = F.col("arr_delay_new").cast("double")
+    d = F.col("fl_date")
+    worst = F.max(F.struct(a.alias("arr"), (-F.unix_date(d)).alias("neg_day"), d.alias("date")))
+    grouped = clean.groupBy(*keys).agg(
+        worst.alias("__worst"),
+        round2(F.avg(a)).alias("avg_arr_delay"),
+        round2(F.percentile_approx(a, 0.5, SKETCH_ACCURACY)).alias("med_arr_delay"),
+        round2(F.avg(F.col("dep_delay_new").cast("double") - a)).alias("avg_time_recovered"),
+        F.sum(F.col("diverted").cast("double")).alias("nr_diverted"),
+        round2(F.avg(F.col("air_time").cast("double"))).alias("avg_airtime"),
+        F.count(F.lit(1)).alias("flight_count"),
+        F.sum(F.col("cancelled").cast("double")).alias("nr_cancelled"),
+    )
+    return grouped.select(
+        *keys,
+        round2(F.col("__worst.arr")).alias("max_arr_delay"),
+        F.col("__worst.date").alias("max_arr_delay_fl_date"),
+        *MEASURES[2:],
+    )
 
 
 def key_frequency(df: DataFrame, keys: Sequence[str]) -> DataFrame:

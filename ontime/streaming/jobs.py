@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.operators import kvtext
 from ontime.operators.cleaning import clean_flights, keep_valid
 from ontime.operators.report import add_names, route_month_report
-from ontime.operators.stats import route_month_stats
+from ontime.operators.stats import mergeable_route_month_stats
 from ontime.schemas import FLIGHT_COLUMN_NAMES, REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
 from ontime.sources.tables import read_table, upsert_table
 from ontime.workspace import path_exists
@@ -37,11 +37,12 @@ def report_stream(
 ) -> StreamingQuery:
     """Keep the route-month report current as flight rows arrive.
 
-    The nine statistics are a stateful streaming aggregation on the report
-    key (the state lives in the checkpoint); each micro-batch's changed
+    The nine statistics are one stateful streaming aggregation of mergeable
+    buffers on the report key (the state lives in the checkpoint; the median
+    comes from a quantile sketch); each micro-batch's changed
     groups get their names and are upserted into the stored table.
     """
-    stats = route_month_stats(clean_flights(flights), REPORT_KEY)
+    stats = mergeable_route_month_stats(clean_flights(flights), REPORT_KEY)
     spark = flights.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:

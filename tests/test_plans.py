@@ -17,17 +17,25 @@ def _frames(spark, d):
     return inputs.flights(spark, d), inputs.carriers(spark, d), inputs.airports(spark, d)
 
 
-def test_native_report_has_one_fact_shuffle_and_no_python(spark, small_dir):
+def test_native_report_plan(spark, small_dir):
     df = route_month_report(*_frames(spark, small_dir))
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
-    assert formatted.count("Exchange hashpartitioning") <= 1 or formatted.count("hashpartitioning(year") == 1
-    assert "ReadSchema: struct<year:int,month:int,fl_date:string" in formatted
-    assert "tail_num" not in formatted.split("ReadSchema")[1].split("\n")[0]
+    # No Python, no object or sort aggregates: code-generated hash aggregates only.
+    for slow in ("Python", "ArrowEval", "ObjectHashAggregate", "SortAggregate"):
+        assert slow not in formatted
+    # One scan of the flights, pruned to the report's columns, and two
+    # shuffles: the partially aggregated (group, delay) rows, then the small
+    # per-group table for the median's running count.
+    flight_scans = [b for b in formatted.split("Scan parquet")[1:] if "flights.parquet" in b.split("ReadSchema")[0]]
+    assert len(flight_scans) == 1
+    schema = flight_scans[0].split("ReadSchema: ")[1].split("\n")[0]
+    assert "tail_num" not in schema and "fl_date" in schema
+    assert formatted.count("Exchange (") + formatted.count("Exchange\n") >= 1
+    assert formatted.count("hashpartitioning(") == 2
+    # Each flight date is parsed once (the filter sits above the generator).
+    assert formatted.count("gettimestamp(fl_date") == 1
 
 
 def test_join_strategies_are_planned(spark, small_dir):
