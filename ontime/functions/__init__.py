@@ -2,7 +2,7 @@
 
 from ontime.functions.dates import parse_flight_date, year_month_label, unix_day
 from ontime.functions.numeric import round2, nan_to_null, zero_if_missing, time_recovered, safe_ratio
-from ontime.functions.text import format_cell, split_kv_line
+from ontime.functions.text import format_cell, kv_key, kv_tokens, kv_value
 
 __all__ = [
     "parse_flight_date",
@@ -14,5 +14,7 @@ __all__ = [
     "time_recovered",
     "safe_ratio",
     "format_cell",
-    "split_kv_line",
+    "kv_tokens",
+    "kv_key",
+    "kv_value",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.numeric import round2
 from ontime.operators.cleaning import FLIGHT_DATE, completed_flights
-from ontime.operators.joins import lookup
+from ontime.operators.joins import hinted, lookup
 from ontime.operators.ranking import rank_small, top_small
 from ontime.operators.stats import late_rate_stats, route_month_stats
 
@@ -303,7 +303,7 @@ def lookup_coverage_gaps(valid: DataFrame, carriers: DataFrame, airports: DataFr
         .groupBy(F.col("op_unique_carrier").alias("id"))
         .agg(F.count(F.lit(1)).alias("flights"))
     )
-    carrier_gaps = carrier_use.join(F.broadcast(carriers.select("id")), "id", "left_anti").select(
+    carrier_gaps = carrier_use.join(hinted(carriers.select("id"), "auto"), "id", "left_anti").select(
         F.lit("carrier").alias("kind"), "id", "flights"
     )
     # A flight using the same id at both ends counts once for it.
@@ -313,7 +313,7 @@ def lookup_coverage_gaps(valid: DataFrame, carriers: DataFrame, airports: DataFr
     airport_use = ends.groupBy("airport_id").agg(F.count(F.lit(1)).alias("flights"))
     known = airports.select(F.col("id").alias("__known"))
     airport_gaps = (
-        airport_use.join(F.broadcast(known), F.col("airport_id") == F.col("__known"), "left_anti")
+        airport_use.join(hinted(known, "auto"), F.col("airport_id") == F.col("__known"), "left_anti")
         .select(F.lit("airport").alias("kind"), F.col("airport_id").cast("string").alias("id"), "flights")
     )
     return carrier_gaps.unionByName(airport_gaps)

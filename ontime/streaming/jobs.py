@@ -106,6 +106,7 @@ def kv_report_stream(
         if touched.limit(1).count() == 0:
             return
         stored = spark.read.parquet(flights_table).select(*FLIGHT_COLUMN_NAMES)
+        # touched holds at most one row per calendar month of the batch.
         in_touched = stored.join(
             F.broadcast(touched.withColumnRenamed("year", "__y").withColumnRenamed("month", "__m")),
             stored["year"].eqNullSafe(F.col("__y")) & stored["month"].eqNullSafe(F.col("__m")),
