@@ -13,21 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast by the "auto" strategy.  A broadcast table is
-# copied to every executor, so the bound is on rows of a two-column
-# (id, name) table: one million rows stays within a few hundred MB.
+# Largest table broadcast by the "auto" strategy.  A broadcast table is
+# copied to every executor, so both its estimated size and its row count
+# are bounded.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "none")
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and column
+    widths, the figure Spark's own broadcast decision uses), or None when
+    it is unavailable."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
+    except Exception:  # an estimate is optional; the row count decides then
+        return None
 
-    Reads at most max_rows + 1 rows, so the check stays cheap even when the
-    table turns out to be large.
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` is proven small enough to broadcast.
+
+    A plan-time size estimate above ``max_bytes`` rules it out without
+    running anything; below it the rows are counted (a small scan).  With
+    no estimate at most max_rows + 1 rows are read.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = estimated_bytes(df)
+    if size is None:
+        return df.limit(max_rows + 1).count() <= max_rows
+    return size <= max_bytes and df.count() <= max_rows
 
 
 def hinted(df: DataFrame, strategy: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

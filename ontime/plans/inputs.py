@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    Parquet splits at row-group boundaries, so a dataset stored as a single
+    large row group is read by one task and every per-row step after it
+    (date parsing, tokenizing, formatting) would run on one core.  Such a
+    scan is spread round-robin over the default parallelism; a scan that
+    already has enough splits (any large input) is left as it is, with no
+    extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet dataset ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet dataset ``<data_dir>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def flights(spark: SparkSession, data_dir: str, name: str = "flights") -> DataFrame:
