@@ -57,11 +57,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: Se
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+def upsert(
+    existing: DataFrame, updates: DataFrame, keys: Sequence[str], null_safe: bool = True, check: bool = True
+) -> DataFrame:
     """Replace rows of ``existing`` whose key matches an update, insert new
     keys, keep the rest.  ``null_safe`` lets NULL match NULL.  Raises
-    DuplicateKeyError when ``updates`` repeats a key."""
-    assert_unique(updates, keys)
+    DuplicateKeyError when ``updates`` repeats a key (unless the caller
+    already checked and passes ``check=False``)."""
+    if check:
+        assert_unique(updates, keys)
     kept = join_on_keys(existing, updates.select(*keys), keys, how="left_anti", null_safe=null_safe)
     return kept.unionByName(updates.select(*existing.columns))
 
@@ -76,29 +80,38 @@ def upsert_table(
 ) -> None:
     """Merge ``df`` into the table at ``path`` by ``keys``, creating it if absent.
 
-    Only the months present in ``df`` are rewritten.  An empty batch writes
-    nothing.  A batch with a repeated key is rejected before any write.
+    The incoming rows are computed once and staged under the checkpoint
+    folder; the key check, the merge and the final write all read the
+    staged copy.  Only the months present in ``df`` are rewritten.  An
+    empty batch writes nothing.  A batch with a repeated key is rejected
+    before the table is touched.
     """
     columns = [f.name for f in schema.fields]
-    updates = df.select(*columns)
-    assert_unique(updates, keys)
-    if not path_exists(spark, path):
-        write_table(updates, path, partition_by)
-        return
-    touched = updates.select(*partition_by).distinct()
-    current = read_table(spark, path, schema, columns)
-    in_touched = join_on_keys(current, touched, partition_by, how="left_semi", null_safe=True)
-    merged = upsert(in_touched, updates, keys, null_safe=True)
     staging = new_folder(spark, "upsert-staging")
-    # Staging cuts the plan off from the table it is about to overwrite.
-    merged.repartition(*partition_by).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*columns)
-    if staged.limit(1).count() > 0:
+    df.select(*columns).write.parquet(f"{staging}/updates")
+    updates = spark.read.schema(schema).parquet(f"{staging}/updates").select(*columns)
+    try:
+        assert_unique(updates, keys)
+        if not path_exists(spark, path):
+            write_table(updates, path, partition_by)
+            return
+        touched = updates.select(*partition_by).distinct()
+        if touched.limit(1).count() == 0:
+            return
+        current = read_table(spark, path, schema, columns)
+        in_touched = join_on_keys(current, touched, partition_by, how="left_semi", null_safe=True)
+        merged = upsert(in_touched, updates, keys, null_safe=True, check=False)
+        # Staging the merge cuts the plan off from the table it overwrites.
+        merged.write.parquet(f"{staging}/merged")
         (
-            staged.repartition(*partition_by)
+            spark.read.schema(schema)
+            .parquet(f"{staging}/merged")
+            .select(*columns)
+            .repartition(*partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
         )
-    remove_own_folder(spark, staging)
+    finally:
+        remove_own_folder(spark, staging)
