@@ -3,7 +3,8 @@ defaults and the quarantine of dropped rows.
 
 The native path uses built-in expressions only, so predicates reach the
 Parquet scan and stay inside whole-stage code generation.  The ``udf``
-engine keeps the original row-by-row Python functions as a slow baseline.
+engine cleans with row-by-row Python functions instead, kept as a slow
+baseline to measure the native path against.
 """
 
 from __future__ import annotations

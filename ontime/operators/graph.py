@@ -2,7 +2,7 @@
 
 Nodes are airports and edges operated flights.  Each algorithm repeats a
 join of the edge table with the current node state followed by a grouped
-aggregate; every few rounds the state is checkpointed to the session's
+aggregate; after every round the state is checkpointed to the session's
 checkpoint folder so the plan and lineage stay short and a lost executor
 only recomputes from the last checkpoint.
 """

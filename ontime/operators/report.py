@@ -63,7 +63,7 @@ def route_month_report(
 
 
 def route_month_report_legacy(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """The report as the original two-branch job returns it.
+    """The report computed in two branches matched by plain key equality.
 
     One branch finds the worst delay of each group, the other the remaining
     statistics; they are matched back with plain equality, so groups whose

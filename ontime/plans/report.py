@@ -46,7 +46,7 @@ def route_month_report_sort_merge(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def route_month_report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as the original two-branch job returns it."""
+    """The report computed in two branches matched by plain key equality."""
     return rep.route_month_report_legacy(
         inputs.flights(spark, data_dir), inputs.carriers(spark, data_dir), inputs.airports(spark, data_dir)
     )
