@@ -392,3 +392,39 @@ def delay_regression_by_carrier(valid: DataFrame, carriers: DataFrame) -> DataFr
     return lookup(out, carriers, "op_unique_carrier", "airline")
 
 
+
+
+def network_month_summary(valid: DataFrame) -> DataFrame:
+    """One row per stored year and month: scheduled flights, active
+    carriers, directed routes and airports, and the cancellation,
+    diversion and late-arrival rates of the whole network.
+
+    Distinct counts of routes and airports are taken from one row per
+    (month, route) aggregate, so the flights are shuffled once.
+    """
+    arr = F.col("arr_delay_new")
+    done = (F.col("cancelled") == 0) & (F.col("diverted") == 0) & arr.isNotNull() & ~F.isnan(arr)
+    per_route = valid.groupBy("year", "month", "op_unique_carrier", "origin_airport_id", "dest_airport_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("cancelled") == 1, 1)).alias("c"),
+        F.count(F.when(F.col("diverted") == 1, 1)).alias("d"),
+        F.count(F.when(done, 1)).alias("completed"),
+        F.count(F.when(done & (arr >= LATE_MINUTES), 1)).alias("late"),
+    )
+    ends = per_route.select(
+        "year", "month", F.explode(F.array("origin_airport_id", "dest_airport_id")).alias("airport_id")
+    ).distinct()
+    airports = ends.groupBy("year", "month").agg(F.count(F.lit(1)).alias("airports"))
+    summary = per_route.groupBy("year", "month").agg(
+        F.sum("n").alias("flights"),
+        F.countDistinct("op_unique_carrier").alias("carriers"),
+        F.countDistinct("origin_airport_id", "dest_airport_id").alias("routes"),
+        (F.sum("c") / F.sum("n")).alias("cancel_rate"),
+        (F.sum("d") / F.sum("n")).alias("divert_rate"),
+        F.try_divide(F.sum("late"), F.sum("completed")).alias("late_share"),
+    )
+    from ontime.operators.joins import join_on_keys
+
+    return join_on_keys(summary, airports, ["year", "month"], how="left", null_safe=True).select(
+        "year", "month", "flights", "carriers", "routes", "airports", "cancel_rate", "divert_rate", "late_share"
+    )

@@ -192,3 +192,8 @@ def delay_regression_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame
     return delays.delay_regression_by_carrier(_valid(spark, data_dir), inputs.carriers(spark, data_dir)).select(
         "op_unique_carrier", "n", "slope", "intercept", "r2", "airline"
     )
+
+
+def network_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide monthly volume and punctuality figures."""
+    return delays.network_month_summary(_valid(spark, data_dir))
