@@ -98,9 +98,16 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFram
 
 def sampled_mean_estimate(clean: DataFrame, fraction: float = 0.1, seed: int = 11) -> DataFrame:
     """Each carrier's monthly mean arrival delay estimated from a Bernoulli
-    sample of flights, with its standard error and a 95% interval."""
+    sample of flights, with its standard error and a 95% interval.
+
+    Each row is kept when a seeded hash of its values, read as a uniform
+    number in [0, 1), falls below ``fraction``: the sample is the same
+    however the rows are partitioned, and a recomputed partition after an
+    executor loss keeps the same rows.
+    """
     arr = F.col("arr_delay_new").cast("double")
-    sample = clean.where(F.col("op_unique_carrier").isNotNull()).sample(fraction=fraction, seed=seed)
+    uniform = F.shiftrightunsigned(F.xxhash64(*clean.columns, F.lit(seed)), 11) / float(1 << 53)
+    sample = clean.where(F.col("op_unique_carrier").isNotNull() & (uniform < fraction))
     est = sample.groupBy("op_unique_carrier", "year", "month").agg(
         F.count(F.lit(1)).alias("sampled_flights"),
         F.avg(arr).alias("est_avg_arr_delay"),

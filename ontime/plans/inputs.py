@@ -23,14 +23,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet dataset ``<data_dir>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+def table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """The Parquet dataset ``<data_dir>/<name>.parquet``; fact tables are
+    spread over the cluster (see :func:`spread`), dimensions are not."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def flights(spark: SparkSession, data_dir: str, name: str = "flights") -> DataFrame:
     """Flight rows with the 38 columns in download order."""
-    return table(spark, data_dir, name).select(*FLIGHT_COLUMN_NAMES)
+    return table(spark, data_dir, name, spread_rows=True).select(*FLIGHT_COLUMN_NAMES)
 
 
 def flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +52,4 @@ def airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key/value text lines (source_file, line_no, line)."""
-    return table(spark, data_dir, "flight_kv_lines").select("source_file", "line_no", "line")
+    return table(spark, data_dir, "flight_kv_lines", spread_rows=True).select("source_file", "line_no", "line")
