@@ -64,3 +64,15 @@ def test_number_sorted_is_a_global_order_over_many_partitions(spark):
     df = spark.range(0, 5000).selectExpr("cast((id * 7919) % 5000 as int) as k").repartition(13)
     rows = number_sorted(df, ["k"], "row_no").collect()
     assert sorted((r.row_no, r.k) for r in rows) == [(i + 1, i) for i in range(5000)]
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from ontime.plans.inputs import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=slots * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_df = spread(narrow)
+    assert spread_df.rdd.getNumPartitions() == slots
+    assert sorted(r.id for r in spread_df.collect()) == list(range(1000))
