@@ -79,31 +79,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     return ranks
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Undirected components by min-label propagation: every node takes the
-    smallest label among itself and its neighbours until nothing changes.
-    Returns (node, component) with component = the smallest node id."""
-    und = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-    )
-    und = _cut(und, 0)
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(1, max_iter + 1):
-        offered = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        new = _cut(new, i)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
-            break
-    return labels.withColumnRenamed("label", "component")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected components of ``edges`` (src, dst) as (node, component),
+    with component = the smallest node id.
+
+    In every round each label that has a smaller neighbour points to the
+    smallest one; pointers are followed to their ends by doubling, and the
+    nodes take the labels found there.  At least half of the labels that still
+    have edges go in a round, so a long chain needs few rounds.
+    """
+    ends = edges.select("src", "dst").where("src is not null and dst is not null")
+    links = _cut(ends.union(ends.select("dst", "src")).distinct(), 0)
+    labels = links.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
+    while True:
+        links = links.where("src != dst")
+        if links.isEmpty():
+            return labels
+        up = links.groupBy("src").agg(F.min("dst").alias("low"))
+        up = _cut(up.select(F.col("src").alias("label"), F.least("src", "low").alias("up")), 0)
+        while True:
+            above = up.select(F.col("label").alias("up"), F.col("up").alias("top"))
+            jumped = _cut(up.join(above, "up").select("label", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")), 0)
+            up = jumped.drop("moved")
+            if jumped.where("moved").isEmpty():
+                break
+        new = F.coalesce("up", "component").alias("component")
+        labels = _cut(labels.join(up, labels["component"] == up["label"], "left").select("node", new), 0)
+        for end in ("src", "dst"):
+            links = links.join(up, links[end] == up["label"]).select(*[F.col("up").alias(end) if c == end else c for c in ("src", "dst")])
+        links = _cut(links.distinct(), 0)
 
 
 def bfs_levels(links: DataFrame, sources: DataFrame, max_iter: int = 1000) -> DataFrame:
