@@ -9,6 +9,8 @@ only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +35,24 @@ def weighted_edges(valid: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with the rank of dangling nodes spread evenly.
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + dangling / N).
     Iterates until the L1 change falls below ``tol``.  Returns (node, rank).
     """
+    edges = _cut(edges, 0)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = _cut(nodes, 0)
     n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    if not n:
+        return nodes.withColumn("rank", F.lit(1.0))
+    out_w = _cut(edges.groupBy("src").agg(F.sum("w").alias("out_weight")), 0)
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     trans = _cut(trans, 0)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         dangling = (
             ranks.join(has_out, "node", "left").where(F.col("has_out").isNull()).agg(F.sum("rank").alias("dm"))
         )
@@ -74,9 +79,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             .first()["d"]
         )
         ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta is None or delta < tol:
+            return ranks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _cut(links.distinct(), 0)
 
 
-def bfs_levels(links: DataFrame, sources: DataFrame, max_iter: int = 1000) -> DataFrame:
+def bfs_levels(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest links from a source per graph: ``links`` (g, src, dst) and
     ``sources`` (g, node) give (g, node, legs), sources at 0.
 
@@ -120,7 +124,7 @@ def bfs_levels(links: DataFrame, sources: DataFrame, max_iter: int = 1000) -> Da
     links = _cut(links.select("g", "src", "dst").distinct(), 0).withColumnRenamed("g", "lg")
     visited = sources.select("g", "node", F.lit(0).alias("legs"))
     frontier = visited
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         nxt = (
             frontier.select("g", "node")
             .join(links, (F.col("g") == F.col("lg")) & (F.col("node") == F.col("src")))
@@ -130,8 +134,7 @@ def bfs_levels(links: DataFrame, sources: DataFrame, max_iter: int = 1000) -> Da
             .withColumn("legs", F.lit(i))
         )
         nxt = _cut(nxt, i)
-        if nxt.limit(1).count() == 0:
-            break
+        if nxt.isEmpty():
+            return visited
         visited = _cut(visited.unionByName(nxt), i)
         frontier = nxt
-    return visited

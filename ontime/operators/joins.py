@@ -36,21 +36,20 @@ def estimated_bytes(df: DataFrame) -> int | None:
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` is proven small enough to broadcast.
 
-    A plan-time size estimate above ``max_bytes`` rules it out without
-    running anything; below it the rows are counted (a small scan).  With
-    no estimate at most max_rows + 1 rows are read.
+    The plan-time size estimate decides without running anything.  With no
+    estimate at most max_rows + 1 rows are read.
     """
     size = estimated_bytes(df)
     if size is None:
         return df.limit(max_rows + 1).count() <= max_rows
-    return size <= max_bytes and df.count() <= max_rows
+    return size <= max_bytes
 
 
 def hinted(df: DataFrame, strategy: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Apply a join strategy to the side of a join that should be built.
 
     ``auto`` broadcasts only a side proven small by :func:`is_small`;
-    ``broadcast`` trusts the caller; ``merge`` asks for a sort-merge join;
+    ``broadcast`` insists on it and raises an error for a larger side; ``merge`` asks for a sort-merge join;
     ``shuffle_hash`` for a shuffled hash join; ``none`` leaves the choice to
     the optimizer.
     """
@@ -59,6 +58,8 @@ def hinted(df: DataFrame, strategy: str, max_rows: int = MAX_BROADCAST_ROWS) ->
     if strategy == "auto":
         return F.broadcast(df) if is_small(df, max_rows) else df
     if strategy == "broadcast":
+        if not is_small(df, max_rows):
+            raise ValueError("the side to broadcast is larger than the limit")
         return F.broadcast(df)
     if strategy == "none":
         return df

@@ -10,7 +10,7 @@ from ontime.operators.joins import join_on_keys
 from ontime.operators.report import route_month_report
 from ontime.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
 from ontime.sources.tables import read_table, upsert_table
-from ontime.workspace import path_exists
+from ontime.workspace import new_folder, path_exists
 
 
 def load_period(
@@ -26,43 +26,40 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, REPORT_SCHEMA, REPORT_COLUMNS)
 
 
-_PROGRESS = "_loaded_years"
 _PROGRESS_SCHEMA = T.StructType([T.StructField("year", T.IntegerType(), False)])
 
 
-def loaded_years(spark: SparkSession, path: str) -> set[int]:
-    """Years a backfill into ``path`` has already committed."""
-    marker = f"{path.rstrip('/')}/{_PROGRESS}"
+def loaded_years(spark: SparkSession, path: str, run: str) -> set[int]:
+    """Years that the backfill named ``run`` has committed to ``path``."""
+    marker = f"{path.rstrip('/')}/_backfill_{run}"
     if not path_exists(spark, marker):
         return set()
     return {r.year for r in spark.read.schema(_PROGRESS_SCHEMA).parquet(marker).collect()}
 
 
 def backfill_by_year(
-    spark: SparkSession, flights: DataFrame, carriers: DataFrame, airports: DataFrame, path: str
+    spark: SparkSession, flights: DataFrame, carriers: DataFrame, airports: DataFrame, path: str, run: str
 ) -> list[int]:
     """Load ``flights`` one stored year at a time, oldest first.
 
-    Each year is a separate upsert that rewrites only that year's months.
-    After a year commits it is recorded in a progress marker inside the
-    table folder (ignored by Parquet readers), so a stopped backfill
-    resumes with the next unloaded year.  Returns the years loaded now.
+    The report is computed once and staged; each year is then a separate
+    upsert that rewrites only that year's months.  Committed years are noted
+    under the name ``run`` inside the table folder (ignored by Parquet
+    readers), so calling again with the same name after a stop goes on with
+    the next year, while a new name loads every year again, as corrected
+    flights need.  Returns the years loaded now.
     """
+    done = loaded_years(spark, path, run)
+    left = flights.where(F.col("year").isNotNull() & ~F.col("year").isin(sorted(done))) if done else flights.where("year is not null")
+    staged = new_folder(spark, "backfill")
+    route_month_report(left, carriers, airports).write.partitionBy("year").parquet(staged)
+    report = read_table(spark, staged, REPORT_SCHEMA, REPORT_COLUMNS)
     # One value per calendar year: a bounded list.
-    years = sorted(
-        r.year for r in flights.where(F.col("year").isNotNull()).select("year").distinct().collect()
-    )
-    done = loaded_years(spark, path)
-    loaded = []
-    for y in years:
-        if y in done:
-            continue
-        load_period(spark, flights.where(F.col("year") == y), carriers, airports, path)
-        spark.createDataFrame([(y,)], _PROGRESS_SCHEMA).write.mode("append").parquet(
-            f"{path.rstrip('/')}/{_PROGRESS}"
-        )
-        loaded.append(y)
-    return loaded
+    years = sorted(r.year for r in report.select("year").distinct().collect())
+    for year in years:
+        upsert_table(spark, report.where(F.col("year") == year), path, REPORT_KEY, REPORT_SCHEMA)
+        spark.createDataFrame([(year,)], _PROGRESS_SCHEMA).write.mode("append").parquet(f"{path.rstrip('/')}/_backfill_{run}")
+    return years
 
 
 def change_log(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,32 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontime.operators.joins import join_on_keys
+from ontime.workspace import checkpoint_root
 
-def number_sorted(df: DataFrame, keys: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Sort globally on ``keys`` (ascending, NULLs first) and add ``name``,
-    the 1-based position in that order.
 
-    The sort range-partitions the rows.  Inside a partition
-    ``monotonically_increasing_id`` counts rows consecutively from
-    ``partition_id << 33``, so a position is the number of rows in earlier
-    partitions plus the offset inside its own.  The per-partition counts
-    form a table with one row per partition, which is broadcast.  The keys
-    must give a total order (unique keys), so a recomputed partition after
-    an executor loss receives the same rows in the same order.
+def number_sorted(df: DataFrame, keys: Sequence[str], group: int, name: str = "row_no") -> DataFrame:
+    """Add ``name``, the 1-based position in the global order on ``keys``
+    (ascending, NULLs first).
+
+    Rows are numbered within each value of the first ``group`` keys, and each
+    such group starts where those before it end.  Positions depend on the keys
+    alone, not on how rows lie in partitions.  Choose ``group`` so that the
+    groups are few enough to order in one task and small enough to sort in
+    one each.  The keys must be unique.
     """
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
     order = [F.col(k).asc_nulls_first() for k in keys]
-    sorted_df = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("__pid"),
-        F.monotonically_increasing_id().alias("__mid"),
-    )
-    counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = F.coalesce(
-        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    offsets = counts.select("__pid", before.alias("__off"))
-    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    out = sorted_df.join(F.broadcast(offsets), "__pid").select(
-        (F.col("__off") + local + 1).alias(name), *df.columns
+    first = list(keys[:group])
+    before = Window.orderBy(*order[:group]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*first).agg(F.count(F.lit(1)).alias("__n")).select(
+        *first, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")
     )
-    return out
+    place = F.row_number().over(Window.partitionBy(*first).orderBy(*order[group:]))
+    numbered = join_on_keys(rows.withColumn("__place", place), starts, first, how="left", null_safe=True)
+    return numbered.select((F.col("__start") + F.col("__place")).alias(name), *df.columns)

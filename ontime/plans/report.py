@@ -99,7 +99,7 @@ def report_sorted_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     from ontime.schemas import REPORT_KEY
 
     rep_rows = _report(spark, data_dir).select(*REPORT_KEY, "flight_count")
-    return number_sorted(rep_rows, REPORT_KEY, "row_no")
+    return number_sorted(rep_rows, REPORT_KEY, group=3)
 
 
 def delay_bounds_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

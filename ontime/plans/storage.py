@@ -61,7 +61,7 @@ def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load flights year by year, then the updates."""
     path = new_folder(spark, "report-table")
     cr, ap = inputs.carriers(spark, data_dir), inputs.airports(spark, data_dir)
-    loads.backfill_by_year(spark, inputs.flights(spark, data_dir), cr, ap, path)
+    loads.backfill_by_year(spark, inputs.flights(spark, data_dir), cr, ap, path, run="first")
     loads.load_period(spark, inputs.flight_updates(spark, data_dir), cr, ap, path)
     return loads.read_report_table(spark, path)
 

@@ -104,10 +104,12 @@ def stream_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_report(spark, f"{run}/report")
 
 
-def daily_delays_with_watermark(spark: SparkSession, landing: str, allowed_lateness: str = "3 days") -> DataFrame:
+def daily_delays_with_watermark(
+    spark: SparkSession, landing: str, run: str, allowed_lateness: str = "3 days"
+) -> DataFrame:
     """Daily late arrivals per origin from flight files landing in ``landing``,
-    each day closed after ``allowed_lateness``."""
-    run = new_folder(spark, "stream-daily")
+    each day closed after ``allowed_lateness``.  ``run`` holds the table and
+    the progress, so a later call goes on with the files landed since."""
     jobs.daily_late_arrivals_stream(flight_stream(spark, landing), f"{run}/daily", f"{run}/checkpoint", allowed_lateness)
     return spark.read.parquet(f"{run}/daily").select(
         "fl_date", F.col("origin_airport_id").cast("int"), "arrivals", "late_arrivals"

@@ -10,6 +10,7 @@ stopped half-way ends in the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontime.operators.joins import join_on_keys
-from ontime.workspace import new_folder, path_exists, remove_own_folder
+from ontime.workspace import create_marker, new_folder, path_exists, remove_own_folder, subfolders
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -70,6 +71,27 @@ def upsert(
     return kept.unionByName(updates.select(*existing.columns))
 
 
+def _overwrite_months(
+    spark: SparkSession, merged: str, path: str, schema: T.StructType, partition_by: Sequence[str]
+) -> None:
+    """Write the staged rows over the partitions of the table that they are in."""
+    rows = spark.read.schema(schema).parquet(merged).repartition(*partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def finish_merges(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
+    """Complete upserts that were stopped while they overwrote the table.
+
+    Their staged merges hold all rows of the months they touch.  One that was
+    stopped before it was fully staged changed nothing and is skipped; one
+    completed here is marked, so that later loads don't repeat it.
+    """
+    for merge in subfolders(spark, f"{path.rstrip('/')}/_merges"):
+        if path_exists(spark, f"{merge}/_SUCCESS") and not path_exists(spark, f"{merge}/_FINISHED"):
+            _overwrite_months(spark, merge, path, schema, partition_by)
+            create_marker(spark, f"{merge}/_FINISHED")
+
+
 def upsert_table(
     spark: SparkSession,
     df: DataFrame,
@@ -95,23 +117,18 @@ def upsert_table(
         if not path_exists(spark, path):
             write_table(updates, path, partition_by)
             return
+        finish_merges(spark, path, schema, partition_by)
         touched = updates.select(*partition_by).distinct()
         if touched.limit(1).count() == 0:
             return
         current = read_table(spark, path, schema, columns)
         in_touched = join_on_keys(current, touched, partition_by, how="left_semi", null_safe=True)
         merged = upsert(in_touched, updates, keys, null_safe=True, check=False)
-        # Staging the merge cuts the plan off from the table it overwrites.
-        merged.write.parquet(f"{staging}/merged")
-        (
-            spark.read.schema(schema)
-            .parquet(f"{staging}/merged")
-            .select(*columns)
-            .repartition(*partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+        # The merge is staged inside the table's folder (readers skip it)
+        # before any stored row is overwritten, and stays there until all are.
+        pending = f"{path.rstrip('/')}/_merges/{uuid.uuid4().hex}"
+        merged.write.parquet(pending)
+        _overwrite_months(spark, pending, path, schema, partition_by)
+        remove_own_folder(spark, pending)
     finally:
         remove_own_folder(spark, staging)

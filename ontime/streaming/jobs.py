@@ -242,13 +242,13 @@ def daily_late_arrivals_stream(
     events = completed_flights(keep_valid(flights)).withColumn("event_time", F.col("flight_date").cast("timestamp"))
     daily = (
         events.withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 day").alias("day"), "origin_airport_id")
+        .groupBy("event_time", "origin_airport_id")
         .agg(
             F.count(F.lit(1)).alias("arrivals"),
             F.count(F.when(F.col("arr_delay_new") >= 15, 1)).alias("late_arrivals"),
         )
         .select(
-            F.col("day.start").cast("date").alias("fl_date"),
+            F.col("event_time").cast("date").alias("fl_date"),
             "origin_airport_id",
             "arrivals",
             "late_arrivals",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from ontime.schemas import FLIGHT_SCHEMA
 
@@ -26,23 +27,22 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def flight_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def _reader(spark: SparkSession, schema: T.StructType, files_per_batch: int | None) -> DataStreamReader:
+    """A reader whose micro-batches take all files that have landed, or at
+    most ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def flight_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Flight rows from Parquet files landing in ``source`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(FLIGHT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return _reader(spark, FLIGHT_SCHEMA, files_per_batch).parquet(source)
 
 
-def kv_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def kv_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Key/value lines (source_file, line_no, line) from landing Parquet files.
 
-    Each landing file holds whole text files, so a record never spans two
-    micro-batches.
+    A text file must land whole: its lines may come in several files, as long
+    as those land together, so that no record spans two micro-batches.
     """
-    return (
-        spark.readStream.schema(KV_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return _reader(spark, KV_LINE_SCHEMA, files_per_batch).parquet(source)

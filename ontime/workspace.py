@@ -58,3 +58,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The entries of a folder, oldest first; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    found = list(fs.listStatus(p)) if fs.exists(p) else []
+    return [f.getPath().toString() for f in sorted(found, key=lambda f: f.getModificationTime())]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p).close()

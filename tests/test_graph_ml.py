@@ -46,6 +46,13 @@ def test_components_ignore_direction(spark):
     assert got == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 9}
 
 
+def test_a_chain_of_thousands_is_one_component(spark):
+    chain = spark.range(3000).selectExpr("(id * 7 + 5) % 3001 as src", "(id * 7 + 12) % 3001 as dst")
+    found = graph.connected_components(chain)
+    assert found.count() == 3001
+    assert [r.component for r in found.select("component").distinct().collect()] == [0]
+
+
 def test_bfs_levels_per_graph(spark):
     links = spark.createDataFrame(
         [(1, 10, 11), (1, 11, 12), (1, 10, 12), (1, 12, 13), (2, 11, 10), (2, 10, 14)], "g int, src int, dst int"

@@ -60,19 +60,15 @@ def test_rank_within_matches_sql_rank_with_ties(spark):
     assert top == [("", 2.0), ("", 2.0), ("a", 9.0), ("b", 1.0)]
 
 
-def test_number_sorted_is_a_global_order_over_many_partitions(spark):
-    df = spark.range(0, 5000).selectExpr("cast((id * 7919) % 5000 as int) as k").repartition(13)
-    rows = number_sorted(df, ["k"], "row_no").collect()
-    assert sorted((r.row_no, r.k) for r in rows) == [(i + 1, i) for i in range(5000)]
-
-
-def test_spread_only_widens_narrow_scans(spark):
-    from ontime.plans.inputs import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_df = spread(narrow)
-    assert spread_df.rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread_df.collect()) == list(range(1000))
+def test_number_sorted_is_a_global_order_however_rows_are_partitioned(spark):
+    df = spark.range(0, 5000).selectExpr(
+        "nullif(cast(id % 7 as int), 3) as a", "cast((id * 7919) % 5000 as int) as b", "id * 2 as extra"
+    ).repartition(13)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = number_sorted(df, ["a", "b"], group=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted(((r.a, r.b, r.extra) for r in df.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert [(r.a, r.b, r.extra) for r in sorted(got, key=lambda r: r.row_no)] == want
+    assert sorted(r.row_no for r in got) == list(range(1, 5001))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ontime.operators import loads
 from ontime.operators.report import route_month_report
 from ontime.plans import inputs
 from ontime.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
+from ontime.sources import tables as table_store
 from ontime.sources.tables import DuplicateKeyError, upsert, upsert_table, write_table
 
 
@@ -117,10 +119,43 @@ def test_backfill_resumes_after_a_stop(spark, tables, scratch):
     flights, carriers, airports = tables
     path = f"{scratch}/bf"
     years = sorted(r.year for r in flights.where("year is not null").select("year").distinct().collect())
-    first = loads.backfill_by_year(spark, flights.where(F.col("year") == years[0]), carriers, airports, path)
+    first = loads.backfill_by_year(spark, flights.where(F.col("year") == years[0]), carriers, airports, path, run="a")
     assert first == [years[0]]
-    rest = loads.backfill_by_year(spark, flights, carriers, airports, path)
+    rest = loads.backfill_by_year(spark, flights, carriers, airports, path, run="a")
     assert rest == years[1:]
     whole = f"{scratch}/whole"
     loads.load_period(spark, flights, carriers, airports, whole)
     assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
+
+
+def test_new_backfill_loads_corrected_flights(spark, tables, scratch):
+    flights, carriers, airports = tables
+    path = f"{scratch}/corrected"
+    loads.backfill_by_year(spark, flights, carriers, airports, path, run="a")
+    late = flights.withColumn("arr_delay_new", F.col("arr_delay_new") + 1)
+    loads.backfill_by_year(spark, late, carriers, airports, path, run="b")
+    whole = f"{scratch}/corrected-whole"
+    loads.load_period(spark, late, carriers, airports, whole)
+    assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
+
+
+def test_next_load_completes_one_that_stopped_while_overwriting(spark, tables, scratch, monkeypatch):
+    flights, carriers, airports = tables
+    path, whole = f"{scratch}/stopped", f"{scratch}/unstopped"
+    january = flights.where("month = 1 and op_carrier_fl_num % 2 = 0")
+    for target in (path, whole):
+        loads.load_period(spark, flights, carriers, airports, target)
+    loads.load_period(spark, january, carriers, airports, whole)
+
+    def stop(spark, merged, path, schema, partition_by):
+        # What a load killed between deleting the old months and writing the new ones leaves.
+        for year in spark.read.parquet(merged).select("year").distinct().collect():
+            shutil.rmtree(f"{path}/year={year[0]}/month=1")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table_store, "_overwrite_months", stop)
+        with pytest.raises(InterruptedError):
+            loads.load_period(spark, january, carriers, airports, path)
+    loads.load_period(spark, january.where("year = 2019"), carriers, airports, path)
+    assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
