@@ -151,7 +151,7 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
     With a token's count c, all N tokens, V distinct ones and the automaton's
     probability s of its spelling, its probability is ``(c + V * s) / (N + V)``.
     All tokens that training lacks count as one, whose s is what the known
-    ones leave of 1.  ``base_score`` adds one to each count instead.
+    ones leave of 1, at least an even share.  ``base_score`` adds one to each count instead.
 
     Texts are dealt into blocks of about ``BLOCK_BYTES``.  Each block asks for
     the counts of its own distinct words only, so neither the vocabulary nor
@@ -193,7 +193,8 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
         order = np.argsort(hashed)
         order = order[find(hashed[order], hashes(words))[0]]
         c = counts["n"].to_numpy()[order]
-        spelling = np.where(c > 0, counts["spelling"].to_numpy()[order], max(1 - inside, 1e-12))
+        share = kinds / (kinds + 1)  # as if one more token than the known ones had been spelled
+        spelling = np.where(c > 0, counts["spelling"].to_numpy()[order] * share, 1 - inside * share)
         chances = {"base_score": (c + 1) / (n_all + kinds + 1), "score": (c + max(kinds, 1) * spelling) / (n_all + max(kinds, 1))}
         n = len(texts)
         return pa.table(
