@@ -43,7 +43,7 @@ def lower(text: str) -> str:
 class WordEncoder:
     """Token ids of single words, remembered up to ``remember`` words."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remember: int = 200_000):
         spec = json.loads(tokenizer_json)
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         symbols = byte_symbols()

@@ -47,7 +47,7 @@ def parts(text: bytes, bits: int = 8) -> list[bytes]:
     return [text[a:b] for a, b in zip(edges, edges[1:])]
 
 
-def encode(docs: DataFrame, tokenizer_json: str, remember: int = 50_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, remember: int = 10_000) -> DataFrame:
     """(doc_id, ids) for every row: the text's token ids as little-endian
     unsigned 32-bit integers, equal to those the tokenizer gives.
 
@@ -89,10 +89,11 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
         tokens = {i: t for t, i in tokenizer["model"]["vocab"].items()}
         tokens |= {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
         for batch in batches:
-            ids = batch.column("ids")
-            text = [" ".join([tokens[i] for i in np.frombuffer(x.as_py(), "<u4").tolist()]) for x in ids]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "ids": ids, "text": pa.array(text, pa.string())}
-            )
+            for start in range(0, len(batch), 500):
+                ids = batch.column("ids").slice(start, 500)
+                text = [" ".join([tokens[i] for i in np.frombuffer(x.as_py(), "<u4").tolist()]) for x in ids]
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": batch.column("doc_id").slice(start, 500), "ids": ids, "text": pa.array(text, pa.string())}
+                )
 
     return encoded.mapInArrow(run, "doc_id long, ids binary, text string")

@@ -24,7 +24,7 @@ class WordHashes(dict):
     """64-bit hashes of words, each computed once until there are too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
