@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.operators.cleaning import FLIGHT_DATE, completed_flights
@@ -56,8 +56,16 @@ def train_delay_classifier(train: DataFrame, num_features: int = 1 << 14, reg: f
 
 def score(model, flights: DataFrame) -> DataFrame:
     """Late-arrival probability and 0/1 prediction for each flight."""
-    out = model.transform(flights)
-    return out.select(
+    return _scored(model.transform(flights), vector_to_array("probability")[1], F.col("prediction"))
+
+
+def unscored(flights: DataFrame) -> DataFrame:
+    """The empty result of :func:`score`, for when no model can be trained."""
+    return _scored(flights.where("false"), F.lit(None).cast("double"), F.lit(None))
+
+
+def _scored(flights: DataFrame, probability: Column, prediction: Column) -> DataFrame:
+    return flights.select(
         "year",
         F.col("month").cast("int").alias("month"),
         "fl_date",
@@ -65,8 +73,8 @@ def score(model, flights: DataFrame) -> DataFrame:
         F.col("origin_airport_id").cast("int").alias("origin_airport_id"),
         F.col("dest_airport_id").cast("int").alias("dest_airport_id"),
         F.col("label").cast("int").alias("late"),
-        vector_to_array("probability")[1].alias("late_probability"),
-        F.col("prediction").cast("int").alias("predicted_late"),
+        probability.alias("late_probability"),
+        prediction.cast("int").alias("predicted_late"),
     )
 
 

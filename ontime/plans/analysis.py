@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ontime.operators import cleaning, delays, ranking
 from ontime.plans import inputs
 from ontime.schemas import CLEAN_COLUMNS, REPORT_KEY
+from ontime.workspace import new_folder
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,12 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight rows dropped by cleaning, with the first failing rule."""
-    return cleaning.flight_rejects(inputs.flights(spark, data_dir))
+    """Flight rows dropped by cleaning, with the first failing rule, written
+    as a quarantine table beside the clean rows."""
+    folder = new_folder(spark, "cleaned-flights")
+    _clean(spark, data_dir).write.parquet(f"{folder}/clean")
+    cleaning.flight_rejects(inputs.flights(spark, data_dir)).write.parquet(f"{folder}/rejects")
+    return spark.read.parquet(f"{folder}/rejects")
 
 
 def flight_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:

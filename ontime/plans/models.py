@@ -10,17 +10,19 @@ from ontime.operators.cleaning import clean_flights, keep_valid
 from ontime.plans import inputs
 
 
-def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict late arrival at departure: train on every year but the latest
-    and score the latest year's flights.
-
-    Holding out the most recent year tests the model the way it is used:
-    trained on the past, applied to new flights.
+def late_after_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict at departure, with its delay known, whether a flight arrives
+    late: train on all dates but the latest fifth and score the flights of
+    those.  With fewer than five dates no flight is scored.
     """
     feats = models.schedule_features(keep_valid(inputs.flights(spark, data_dir)))
-    last = feats.agg(F.max("year").alias("y")).first()["y"]
-    model = models.train_delay_classifier(feats.where(F.col("year") < last))
-    return models.score(model, feats.where(F.col("year") == last))
+    # One value per calendar day: a bounded list.
+    days = sorted(r.fl_date for r in feats.select("fl_date").distinct().collect())
+    split = days[-(len(days) // 5)] if len(days) >= 5 else None
+    if split is None:
+        return models.unscored(feats)
+    model = models.train_delay_classifier(feats.where(F.col("fl_date") < split))
+    return models.score(model, feats.where(F.col("fl_date") >= split))
 
 
 def route_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

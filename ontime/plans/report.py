@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ontime.operators import report as rep
 from ontime.plans import inputs
+from ontime.sources.files import read_flights_csv, read_lookup
 
 
 def route_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,16 @@ def route_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_month_report_from_files(spark: SparkSession, flights: str, carriers: str, airports: str) -> DataFrame:
+    """The report straight from headerless CSV files: monthly flight files and
+    both lookups, in folders or single files."""
+    return rep.route_month_report(
+        read_flights_csv(spark, flights, quoted_breaks=True),
+        read_lookup(spark, carriers, "string", quoted_breaks=True),
+        read_lookup(spark, airports, quoted_breaks=True),
+    )
+
+
 def route_month_report_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with row-by-row Python cleaning (slow baseline)."""
     return rep.route_month_report(

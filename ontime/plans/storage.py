@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.operators import loads, report, trends
+from ontime.operators import deliveries, loads, report, trends
 from ontime.operators.cleaning import keep_valid
 from ontime.operators.stats import row_count
 from ontime.plans import inputs
-from ontime.schemas import REPORT_KEY
-from ontime.sources.tables import upsert, write_table
+from ontime.schemas import REPORT_KEY, REPORT_SCHEMA
+from ontime.sources.tables import describe_table, upsert, write_table
 from ontime.workspace import new_folder
 
 
@@ -47,6 +47,29 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.read_report_table(spark, path)
 
 
+def report_from_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive flights, then the updates, and keep the stored report from
+    all of them, so that late flights add to a month's figures."""
+    folder = new_folder(spark, "deliveries")
+    cr, ap = inputs.carriers(spark, data_dir), inputs.airports(spark, data_dir)
+    for name in ("flights", "flight_updates"):
+        deliveries.load_delivery(spark, inputs.flights(spark, data_dir, name), name, cr, ap, f"{folder}/archive", f"{folder}/report")
+    return deliveries.read_report(spark, f"{folder}/report")
+
+
+def report_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the stored report after a create, an upsert and a full
+    replace, compared with the declared ones."""
+    path = new_folder(spark, "report-table")
+    cr, ap = inputs.carriers(spark, data_dir), inputs.airports(spark, data_dir)
+    write_table(_report(spark, data_dir), path)
+    created = describe_table(spark, path, REPORT_SCHEMA, "create")
+    loads.load_period(spark, inputs.flight_updates(spark, data_dir), cr, ap, path)
+    upserted = describe_table(spark, path, REPORT_SCHEMA, "upsert")
+    write_table(_report(spark, data_dir, "flight_updates"), path)
+    return created.union(upserted).union(describe_table(spark, path, REPORT_SCHEMA, "replace"))
+
+
 def report_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the stored table after both loads."""
     return row_count(incremental_load(spark, data_dir))

@@ -98,6 +98,7 @@ def stream_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
         flight_stream(spark, _table_glob(data_dir, "flight_updates")),
         carriers,
         airports,
+        f"{run}/delivered",
         f"{run}/report",
         f"{run}/checkpoint",
     )

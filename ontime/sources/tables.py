@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontime.operators.joins import join_on_keys
-from ontime.workspace import create_marker, new_folder, path_exists, remove_own_folder, subfolders
+from ontime.workspace import create_marker, glob_files, new_folder, path_exists, remove_own_folder, subfolders
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -58,6 +58,30 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: Se
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def describe_table(
+    spark: SparkSession, path: str, schema: T.StructType, load: str, partition_by: Sequence[str] = PARTITION_COLUMNS
+) -> DataFrame:
+    """The columns that the files at ``path`` hold, one row each with its type,
+    how many rows fill it, and whether ``schema`` declares it so.
+
+    Partition columns come first, as the table's readers see them.  A table
+    without any row has no files to tell its columns; they are as declared.
+    """
+    stored = bool(glob_files(spark, f"{path.rstrip('/')}/{partition_by[0]}=*"))
+    table = spark.read.parquet(path) if stored else spark.createDataFrame([], schema)
+    names = [*partition_by, *[c for c in table.columns if c not in partition_by]]
+    types = dict(table.dtypes)
+    declared = [(f.name, f.dataType.simpleString()) for f in schema]
+    filled = [F.count(F.col(f"`{c}`")).alias(f"filled_{i}") for i, c in enumerate(names)]
+    # One row of counts, fetched because a later load replaces the files.
+    n, *counts = table.agg(F.count(F.lit(1)).alias("n"), *filled).first()
+    rows = [
+        (load, i + 1, c, types[c], n, counts[i], i < len(declared) and declared[i] == (c, types[c])) for i, c in enumerate(names)
+    ]
+    columns = "load string, position int, column_name string, data_type string, row_count long, filled_count long, matches boolean"
+    return spark.createDataFrame(rows, columns)
+
+
 def upsert(
     existing: DataFrame, updates: DataFrame, keys: Sequence[str], null_safe: bool = True, check: bool = True
 ) -> DataFrame:

@@ -53,32 +53,77 @@ def report_stream(
     return run_to_end(stats.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def _report_of_touched_months(
+    spark: SparkSession, table: str, batch_id: int, carriers: DataFrame, airports: DataFrame
+) -> DataFrame:
+    """The report of every month that batch ``batch_id`` of the flight table
+    has flights of, from the table's flights of all batches."""
+    # At most one row per calendar month of the batch.
+    touched = clean_flights(spark.read.parquet(f"{table}/batch_id={batch_id}")).select("year", "month").distinct().alias("t")
+    stored = spark.read.parquet(table).select(*FLIGHT_COLUMN_NAMES).alias("s")
+    same_month = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("year", "month")]
+    return route_month_report(stored.join(F.broadcast(touched), same_month, "left_semi"), carriers, airports)
+
+
 def upsert_batches_stream(
-    flights: DataFrame, carriers: DataFrame, airports: DataFrame, table: str, checkpoint: str
+    flights: DataFrame, carriers: DataFrame, airports: DataFrame, delivered: str, table: str, checkpoint: str
 ) -> StreamingQuery:
-    """Merge the report of each arriving batch of flights into the stored
-    table by key (a batch replaces the rows of the keys it holds)."""
+    """Merge the report of a delivery into the stored table by key, batch by
+    batch as its flights arrive.
+
+    The delivery's flights are kept in ``delivered``, so a key that several
+    batches touch gets the statistics of all its delivered flights.
+    """
     spark = flights.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = _persisted(batch)
-        upsert_table(spark, route_month_report(rows, carriers, airports), table, REPORT_KEY, REPORT_SCHEMA)
-        rows.unpersist()
+        batch.write.mode("overwrite").parquet(f"{delivered}/batch_id={batch_id}")
+        report = _report_of_touched_months(spark, delivered, batch_id, carriers, airports)
+        upsert_table(spark, report, table, REPORT_KEY, REPORT_SCHEMA)
 
     return run_to_end(flights.writeStream.foreachBatch(merge), checkpoint)
 
 
-def kv_ingest_stream(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Assemble arriving key/value lines into typed flights and append them
-    to ``table``.  Each micro-batch writes its own folder
-    (``batch_id=<n>``), overwritten if the batch is replayed, so a restart
-    never repeats records."""
+def _store_records(lines: DataFrame, batch_id: int, table: str) -> None:
+    """Append the records that a batch of key/value lines completes to
+    ``table`` as typed flights, in a folder ``batch_id=<n>`` of their own.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        typed = kvtext.bind_by_position(kvtext.assemble_records(batch))
-        typed.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    What the batch leaves open is kept under ``table``/_open for the next one:
+    the lines after each text file's last terminator and how many records the
+    file has had.  A text file may thus be cut anywhere, as long as its lines
+    arrive in order.  A replayed batch starts from the same state and
+    overwrites what it wrote before.
+    """
+    spark = lines.sparkSession
+    lines = lines.select("source_file", "line_no", "line")
+    before, after = f"{table}/_open/{batch_id - 1}", f"{table}/_open/{batch_id}"
+    had = None
+    if batch_id > 0:
+        lines = lines.unionByName(spark.read.parquet(f"{before}/lines"))
+        had = spark.read.parquet(f"{before}/files")
+    lines = _persisted(lines)
+    records = kvtext.assemble_records(lines)
+    if had is not None:
+        number = F.col("record_no") + F.coalesce("records", F.lit(0))
+        records = records.join(had, "source_file", "left").withColumn("record_no", number)
+    records = _persisted(records)
+    kvtext.bind_by_position(records).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    ends = records.groupBy("source_file").agg(F.max("record_no").alias("records"), F.max("last_line_no").alias("end"))
+    still_open = lines.join(ends, "source_file", "left").where("end is null or line_no > end")
+    still_open.select(*lines.columns).write.mode("overwrite").parquet(f"{after}/lines")
+    files = ends.select("source_file", "records")
+    files = files if had is None else files.union(had).groupBy("source_file").agg(F.max("records").alias("records"))
+    files.write.mode("overwrite").parquet(f"{after}/files")
+    records.unpersist()
+    lines.unpersist()
 
-    return run_to_end(lines.writeStream.foreachBatch(write), checkpoint)
+
+def kv_ingest_stream(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Assemble arriving key/value lines into typed flights and append them to
+    ``table``; a restart goes on where the last batch ended."""
+    return run_to_end(
+        lines.writeStream.foreachBatch(lambda batch, batch_id: _store_records(batch, batch_id, table.rstrip("/"))), checkpoint
+    )
 
 
 def kv_report_stream(
@@ -91,28 +136,15 @@ def kv_report_stream(
 ) -> StreamingQuery:
     """Arriving key/value text to typed flights to the route-month report.
 
-    Typed flights are stored per batch and month; the report of every month
-    a batch touches is then recomputed from all stored flights of that
-    month and upserted, so late rows for old months are counted exactly.
+    The report of every month a batch touches is recomputed from all stored
+    flights of that month and upserted, so late rows for old months are
+    counted exactly.
     """
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = kvtext.bind_by_position(kvtext.assemble_records(batch)).drop("source_file", "record_no")
-        out = f"{flights_table.rstrip('/')}/batch_id={batch_id}"
-        typed.write.mode("overwrite").parquet(out)
-        staged = spark.read.parquet(out)
-        touched = clean_flights(staged).select("year", "month").distinct()
-        if touched.limit(1).count() == 0:
-            return
-        stored = spark.read.parquet(flights_table).select(*FLIGHT_COLUMN_NAMES)
-        # touched holds at most one row per calendar month of the batch.
-        in_touched = stored.join(
-            F.broadcast(touched.withColumnRenamed("year", "__y").withColumnRenamed("month", "__m")),
-            stored["year"].eqNullSafe(F.col("__y")) & stored["month"].eqNullSafe(F.col("__m")),
-            "left_semi",
-        )
-        report = route_month_report(in_touched, carriers, airports)
+        _store_records(batch, batch_id, flights_table)
+        report = _report_of_touched_months(spark, flights_table, batch_id, carriers, airports)
         upsert_table(spark, report, report_table, REPORT_KEY, REPORT_SCHEMA)
 
     return run_to_end(lines.writeStream.foreachBatch(write), checkpoint)

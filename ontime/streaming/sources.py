@@ -42,7 +42,6 @@ def flight_stream(spark: SparkSession, source: str, files_per_batch: int | None
 def kv_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Key/value lines (source_file, line_no, line) from landing Parquet files.
 
-    A text file must land whole: its lines may come in several files, as long
-    as those land together, so that no record spans two micro-batches.
+    The lines of a text file may come in several files that land in line order.
     """
     return _reader(spark, KV_LINE_SCHEMA, files_per_batch).parquet(source)

@@ -67,6 +67,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().toString() for f in sorted(found, key=lambda f: f.getModificationTime())]
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(p) or []]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     fs, p = _fs_path(spark, path)

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["flights", "flight_updates", "flight_kv_lines", "airport_lookup", "carrier_lookup"]
+TABLES = ["flights", "flight_updates", "flight_kv_lines", "airport_lookup", "carrier_lookup", "flight_legs"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

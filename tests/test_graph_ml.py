@@ -62,15 +62,15 @@ def test_bfs_levels_per_graph(spark):
     assert got == [(1, 10, 0), (1, 11, 1), (1, 12, 1), (1, 13, 2), (2, 10, 0), (2, 14, 1)]
 
 
-def test_classifier_beats_chance_on_held_out_year(spark, data_root):
-    scored = models.delay_classifier(spark, f"{data_root}/sf0.01").select("late", "late_probability").toPandas()
+def test_departure_classifier_beats_chance_on_held_out_dates(spark, data_root):
+    scored = models.late_after_departure(spark, f"{data_root}/sf0.01").select("late", "late_probability").toPandas()
     assert len(scored) > 100
     pos = scored[scored.late == 1].late_probability.to_numpy()
     neg = scored[scored.late == 0].late_probability.to_numpy()
     # Area under the ROC curve from pairwise comparisons.
     auc = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
     assert auc > 0.75
-    full = models.delay_classifier(spark, f"{data_root}/sf0.01").select("late", "predicted_late").toPandas()
+    full = models.late_after_departure(spark, f"{data_root}/sf0.01").select("late", "predicted_late").toPandas()
     accuracy = (full.late == full.predicted_late).mean()
     majority = max(full.late.mean(), 1 - full.late.mean())
     assert accuracy > majority
