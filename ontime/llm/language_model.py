@@ -149,9 +149,9 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
     for every row of ``docs``; the model learns from rows not held out.
 
     With a token's count c, all N tokens, V distinct ones and the automaton's
-    probability s of its spelling, its probability is ``(c + V * s) / (N + V)``.
-    All tokens that training lacks count as one, whose s is what the known
-    ones leave of 1, at least an even share.  ``base_score`` adds one to each count instead.
+    probability s of its spelling, its probability is ``(c + V * s) / (N + V)``,
+    for tokens that training lacks too.  ``base_score`` adds one to each count
+    instead and takes all tokens that training lacks as one.
 
     Texts are dealt into blocks of about ``BLOCK_BYTES``.  Each block asks for
     the counts of its own distinct words only, so neither the vocabulary nor
@@ -184,8 +184,8 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
     first = F.row_number().over(by_word.orderBy("block")) == 1
     asked.select("block", "word", F.sum("n").over(by_word).alias("n"), "spelling", first.alias("first")).write.parquet(folder)
     counted = spark.read.parquet(folder)
-    known = counted.where("first and n > 0").agg(F.sum("n"), F.count(F.lit(1)), F.sum("spelling")).first()
-    n_all, kinds, inside = known[0] or 0, known[1], known[2] or 0.0
+    known = counted.where("first and n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
+    n_all, kinds = known[0] or 0, known[1]
 
     def answer(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words, code, row = tokens(texts["text"].combine_chunks())
@@ -193,8 +193,7 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
         order = np.argsort(hashed)
         order = order[find(hashed[order], hashes(words))[0]]
         c = counts["n"].to_numpy()[order]
-        share = kinds / (kinds + 1)  # as if one more token than the known ones had been spelled
-        spelling = np.where(c > 0, counts["spelling"].to_numpy()[order] * share, 1 - inside * share)
+        spelling = counts["spelling"].to_numpy()[order]
         chances = {"base_score": (c + 1) / (n_all + kinds + 1), "score": (c + max(kinds, 1) * spelling) / (n_all + max(kinds, 1))}
         n = len(texts)
         return pa.table(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -158,6 +159,16 @@ def test_language_model_beats_added_counts_on_held_out_texts(spark, small_dir):
     assert sums[0] > sums[1]
 
 
+def test_language_model_prefers_prose_to_random_strings(spark, small_dir):
+    prose = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").select("text").limit(60).collect()]
+    rnd = random.Random(1)  # the strings are made up for the test
+    strings = [re.sub(WORD, lambda w: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=len(w[0]))), t) for t in prose[:20]]
+    table = spark.createDataFrame(list(enumerate(prose + strings)), "doc_id long, text string")
+    got = language_model.score(table, (F.col("doc_id") < 20) | (F.col("doc_id") >= 60)).collect()
+    each = {r.doc_id: r.score / r.n_tokens for r in got}
+    assert all(each[i] > each[i + 60] for i in range(20))
+
+
 def test_spelling_chances_add_up():
     automaton = language_model.Automaton(*language_model.gram_counts([b"aba", b"ab", b""], np.array([3, 2, 4])))
     letters = [bytes([b]) for b in range(256) if b != 32]
