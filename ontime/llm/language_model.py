@@ -10,20 +10,20 @@ arc, a weighted failure arc leads to the state with one byte less.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.workspace import new_folder
-
 CONTEXT = 5
 EDGE = 32  # a space before and after each word; no word holds one
 BLOCK_BYTES = 16 << 20
+LEAST_PARTS = 32  # of the counts, so that no row is large
+KINDS = ("word", "run")
+ANSWER = ("part", "block", "n_all", "kinds", "word", "run", "run_total", "run_kinds")
 
 
 def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -39,7 +39,7 @@ def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ def gram_counts(words: list[bytes], counts_of: np.ndarray) -> tuple[np.ndarray,
     depth = np.arange(1, n) - np.repeat(starts, size)
     weight = np.repeat(counts_of, size)
     run, keys, counts = data[1:], [], []
-    for k in range(CONTEXT + 1):
+    for k in range(min(CONTEXT + 1, n)):
         if k:
             run = run | np.r_[np.zeros(k - 1, np.int64), data[: n - k]] << 8 * k
         inside = depth >= k
@@ -76,23 +76,36 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
+def followers(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often the bytes before each run's last one are followed by any
+    byte, and by how many different ones.  All runs that share them are needed."""
+    _, at = np.unique(keys >> 8, return_inverse=True)
+    return np.bincount(at, counts)[at], np.bincount(at, counts > 0)[at]
+
+
 class Automaton:
-    """The spelling model, with interpolated Witten-Bell smoothing."""
+    """The spelling model, with interpolated Witten-Bell smoothing.
+
+    ``total`` and ``kinds`` are the followers of each run; without them,
+    ``keys`` must be all runs of the corpus.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: np.ndarray | None = None, kinds: np.ndarray | None = None):
+        if total is None or kinds is None:
+            total, kinds = followers(keys, counts)
         order = np.argsort(keys)
-        self.keys, counts = keys[order], counts[order].astype(float)
+        self.keys, counts, total, kinds = (x[order] for x in (keys, counts, total, kinds))
         chance, states, fails = np.full(len(keys), 1 / 256), [], []
+        fail = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
         for k in range(CONTEXT + 1):
             own = np.flatnonzero(self.keys >> 56 == k + 1)
             gram = self.keys[own] & ((1 << 56) - 1)
-            state, at = np.unique(gram >> 8, return_inverse=True)
-            total, kinds = np.bincount(at, counts[own], len(state)), np.bincount(at, minlength=len(state))
+            state, first = np.unique(gram >> 8, return_index=True)
             shorter, has = find(self.keys, gram & ((1 << 8 * k) - 1) | k << 56)
             lower = np.where(has, chance[shorter], 1 / 256) if len(own) else 0.0
-            chance[own] = (counts[own] + kinds[at] * lower) / (total + kinds)[at]
+            chance[own] = counts[own] / np.maximum(total + kinds, 1)[own] + fail[own] * lower
             states.append(state | k << 56)
-            fails.append(np.log10(kinds / (total + kinds)))
+            fails.append(np.log10(fail[own][first]))
         self.arcs, self.states, self.fails = np.log10(chance), np.concatenate(states), np.concatenate(fails)
 
     def score(self, words: list[bytes]) -> np.ndarray:
@@ -120,31 +133,42 @@ class Automaton:
         return total
 
 
-def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each block in a batch, so that a block's words are mostly
-    counted together; a block may come in several parts."""
-    for batch in batches:
-        block = batch.column("block").to_numpy()
-        for value in np.unique(block):
-            yield batch.filter(pa.array(block == value))
+def dealt(runs: np.ndarray) -> np.ndarray:
+    """A key for each byte run, with its last byte lowest.  The bytes before it
+    and their number are spread over the upper 56 bits, one to one."""
+    before = (runs & ((1 << 56) - 1)) >> 8 | (runs >> 56) << 40
+    return before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) << np.uint64(8) | (runs & 255).astype(np.uint64)
+
 
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def train_spelling(docs: DataFrame, arcs: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte runs of all words in ``docs`` (text), the most frequent
-    ``arcs`` of them if there are more; the others are left to failure arcs."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, code, _ = tokens(batch.column("text"))
-            runs = gram_counts(words, np.bincount(code, minlength=len(words)))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in runs], ["gram", "n"])
+def unpacked(data: list[bytes]) -> np.ndarray:
+    parts = [np.frombuffer(d, np.uint8).reshape(8, -1).T for d in data]
+    return np.ascontiguousarray(np.concatenate(parts)).view("<u8").ravel()
 
-    grams = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = grams.orderBy(F.desc("n"), "gram").limit(arcs).toArrow()
-    return kept["gram"].to_numpy(), kept["n"].to_numpy()
 
+def wanted(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, dict]:
+    """The code and text of each token, and by kind the sorted distinct keys
+    of the texts, how often learned texts have them, and what finds them."""
+    words, code, row = tokens(texts["text"].combine_chunks())
+    learned = ~texts["held_out"].to_numpy().astype(bool)
+    counts = np.bincount(code, learned[row], len(words)).astype(np.int64)
+    keys = hashes(words)
+    order = np.argsort(keys)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    runs, run_counts = gram_counts(words, counts)
+    by_key = np.argsort(dealt(runs))
+    return code, row, {
+        "word": (keys[order], counts[order], (words, place)),
+        "run": (dealt(runs)[by_key], run_counts[by_key], runs[by_key]),
+    }
 
-def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame:
+
+def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)
     for every row of ``docs``; the model learns from rows not held out.
 
@@ -153,48 +177,57 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
     for tokens that training lacks too.  ``base_score`` adds one to each count
     instead and takes all tokens that training lacks as one.
 
-    Texts are dealt into blocks of about ``BLOCK_BYTES``.  Each block asks for
-    the counts of its own distinct words only, so neither the vocabulary nor
-    its counts are ever in one place; only the spelling model, of at most
-    ``arcs`` byte runs, is sent to all tasks.  A null or empty text is its end
-    alone; null ids and repeated rows each give a row; other columns are
-    ignored; without any text to learn from, spellings are uniform.
+    Texts are dealt into blocks of about ``BLOCK_BYTES``.  Each block sends its
+    distinct words and byte runs with their counts to at least as many parts, by
+    ranges of their keys.  A part adds up the counts of all blocks and answers each
+    one in the order it asked, so no task ever holds the whole model, and
+    nothing is left out of it.  A null or empty text is its end alone; null ids
+    and repeated rows each give a row; other columns are ignored; without any
+    text to learn from, spellings are uniform.
     """
-    spark = docs.sparkSession
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"), held_out.alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil((size + 1) / BLOCK_BYTES)
+    parts = max(blocks, LEAST_PARTS)
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
-    model = spark.sparkContext.broadcast(train_spelling(rows.where("not held_out"), arcs))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(*model.value)
-        for table in by_block(batches):
-            words, code, row = tokens(table["text"])
-            learned = ~table["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(code, learned[row], len(words)).astype(np.int64)
-            block = np.full(len(words), table["block"][0].as_py())
-            columns = [block, hashes(words), counts, 10 ** np.maximum(automaton.score(words), -290)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "word", "n", "spelling"])
-
-    asked = blocked.mapInArrow(ask, "block long, word long, n long, spelling double")
-    by_word = Window.partitionBy("word")
-    folder = new_folder(spark, "word-counts")
-    first = F.row_number().over(by_word.orderBy("block")) == 1
-    asked.select("block", "word", F.sum("n").over(by_word).alias("n"), "spelling", first.alias("first")).write.parquet(folder)
-    counted = spark.read.parquet(folder)
-    known = counted.where("first and n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
-    n_all, kinds = known[0] or 0, known[1]
+
+    def ask(texts: pa.Table) -> pa.Table:
+        columns = {"part": pa.array(range(parts), pa.int64()), "block": pa.array([texts["block"][0].as_py()] * parts, pa.int64())}
+        for kind, (keys, counts, _) in wanted(texts)[2].items():
+            cuts = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
+            columns[kind] = pa.array(map(packed, np.split(keys, cuts)), pa.binary())
+            columns[f"{kind}_n"] = pa.array(map(packed, np.split(counts, cuts)), pa.binary())
+        return pa.table(columns)
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        columns = {"part": asked["part"], "block": asked["block"]}
+        for kind in KINDS:
+            sent = asked[kind].to_pylist()
+            keys, at = np.unique(unpacked(sent), return_inverse=True)
+            counts = np.bincount(at, unpacked(asked[f"{kind}_n"].to_pylist()), len(keys)).astype(np.int64)
+            answers = {kind: counts}
+            if kind == "word":
+                columns["n_all"] = pa.array([int(counts.sum())] * len(asked), pa.int64())
+                columns["kinds"] = pa.array([int((counts > 0).sum())] * len(asked), pa.int64())
+            if kind == "run":
+                answers["run_total"], answers["run_kinds"] = followers(keys, counts)
+            cuts = np.cumsum([len(s) // 8 for s in sent])[:-1]
+            for name, values in answers.items():
+                columns[name] = pa.array(map(packed, np.split(values[at], cuts)), pa.binary())
+            del keys, at
+        return pa.table(columns).select(ANSWER)
 
     def answer(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        words, code, row = tokens(texts["text"].combine_chunks())
-        hashed = counts["word"].to_numpy()
-        order = np.argsort(hashed)
-        order = order[find(hashed[order], hashes(words))[0]]
-        c = counts["n"].to_numpy()[order]
-        spelling = counts["spelling"].to_numpy()[order]
-        chances = {"base_score": (c + 1) / (n_all + kinds + 1), "score": (c + max(kinds, 1) * spelling) / (n_all + max(kinds, 1))}
+        counts = counts.sort_by("part")
+        code, row, asked = wanted(texts)
+        n_all, kinds = (pc.sum(counts[c]).as_py() for c in ("n_all", "kinds"))
+        got = {name: unpacked(counts[name].to_pylist()).astype(np.int64) for name in ANSWER[4:]}
+        words, place = asked["word"][2]
+        c = got["word"][place]
+        spelling = Automaton(asked["run"][2], got["run"], got["run_total"], got["run_kinds"]).score(words) * math.log(10)
+        with np.errstate(divide="ignore"):
+            chance = np.logaddexp(np.log(c), math.log(max(kinds, 1)) + spelling) - math.log(n_all + max(kinds, 1))
         n = len(texts)
         return pa.table(
             {
@@ -203,9 +236,14 @@ def score(docs: DataFrame, held_out: Column, arcs: int = 2_000_000) -> DataFrame
                 "n_tokens": pa.array(np.bincount(row, minlength=n).astype(np.int64)),
                 "n_known": pa.array(np.bincount(row, (c > 0)[code], n).astype(np.int64)),
                 "train_tokens": pa.array(np.full(n, n_all, np.int64)),
-                **{k: pa.array(np.bincount(row, np.log10(p)[code], n)) for k, p in chances.items()},
+                "base_score": pa.array(np.bincount(row, np.log10((c + 1) / (n_all + kinds + 1))[code], n)),
+                "score": pa.array(np.bincount(row, chance[code], n) / math.log(10)),
             }
         )
 
+    by_kind = ", ".join(f"{kind} binary, {kind}_n binary" for kind in KINDS)
+    asked = blocked.groupBy("block").applyInArrow(ask, f"part long, block long, {by_kind}")
+    numbers = ", ".join(f"{name} {'long' if i < 4 else 'binary'}" for i, name in enumerate(ANSWER))
+    answers = asked.groupBy("part").applyInArrow(add_up, numbers)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocked.groupBy("block").cogroup(counted.select("block", "word", "n", "spelling").groupBy("block")).applyInArrow(answer, schema)
+    return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(answer, schema)

@@ -169,6 +169,27 @@ def test_language_model_prefers_prose_to_random_strings(spark, small_dir):
     assert all(each[i] > each[i + 60] for i in range(20))
 
 
+def test_spelling_keeps_every_byte_run(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (420_000, 8), np.uint8)  # words made up for the test
+    made = letters.tobytes().decode()
+    found = [made[i : i + 8] for i in range(0, len(made), 8)]
+    new = [a[:4] + b[4:] for a, b in zip(found[:50], found[50:])] + [a[:7] for a in found[:50]]
+    texts = [" ".join(found[i::100]) for i in range(100)] + new
+    got = language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= 100)
+    scores = np.array([r.score for r in sorted(got.where("held_out").collect())])
+    runs, counts = language_model.gram_counts([w.encode() for w in [*found, *[""] * 100]], np.ones(420_100, np.int64))
+    assert len(runs) > 2_000_000
+    over = scores - language_model.Automaton(runs, counts).score([w.encode() for w in new])
+    assert np.ptp(over) < 1e-6
+
+
+def test_language_model_is_the_same_for_any_number_of_blocks(docs, monkeypatch):
+    held = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
+    whole = sorted((str(r.doc_id), r.n_known, r.train_tokens, round(r.score, 6)) for r in language_model.score(docs, held).collect())
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
+    assert sorted((str(r.doc_id), r.n_known, r.train_tokens, round(r.score, 6)) for r in language_model.score(docs, held).collect()) == whole
+
+
 def test_spelling_chances_add_up():
     automaton = language_model.Automaton(*language_model.gram_counts([b"aba", b"ab", b""], np.array([3, 2, 4])))
     letters = [bytes([b]) for b in range(256) if b != 32]
