@@ -1,10 +1,12 @@
 """Log probabilities of texts under a smoothed backoff model.
 
-A token is a word, with A-Z in lower case, or the end of the text.  Its
-probability mixes how often the corpus has it with how it is spelled.  The
-spelling model is an automaton: its states are the last bytes of a word (up to
-``CONTEXT``), its arcs the bytes seen after them, and where a state lacks an
-arc, a weighted failure arc leads to the state with one byte less.
+A token is a word, with A-Z in lower case, or the end of the text.  A text is
+read from left to right, and the token before is the state: a token's
+probability mixes how often it follows that one with how often the corpus has
+it at all, and this with how it is spelled.  The spelling model is an
+automaton: its states are the last bytes of a word (up to ``CONTEXT``), its
+arcs the bytes seen after them, and where a state lacks an arc, a weighted
+failure arc leads to the state with one byte less.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT = 5
+SPREAD = 0x9E3779B97F4A7C15  # odd, so that multiplying by it loses nothing
 EDGE = 32  # a space before and after each word; no word holds one
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+PRIOR = 200  # as many times a word must be seen for its followers to weigh as much as the word model
 LEAST_PARTS = 32  # of the counts, so that no row is large
-KINDS = ("word", "run")
-ANSWER = ("part", "block", "n_all", "kinds", "word", "run", "run_total", "run_kinds")
+KINDS = ("word", "pair", "run")
+ANSWER = ("part", "block", "n_all", "kinds", "word", "pair", "run", "run_total", "run_kinds")
 
 
 def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -137,7 +141,7 @@ def dealt(runs: np.ndarray) -> np.ndarray:
     """A key for each byte run, with its last byte lowest.  The bytes before it
     and their number are spread over the upper 56 bits, one to one."""
     before = (runs & ((1 << 56) - 1)) >> 8 | (runs >> 56) << 40
-    return before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) << np.uint64(8) | (runs & 255).astype(np.uint64)
+    return before.astype(np.uint64) * np.uint64(SPREAD) << np.uint64(8) | (runs & 255).astype(np.uint64)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -151,12 +155,17 @@ def unpacked(data: list[bytes]) -> np.ndarray:
 
 
 def wanted(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, dict]:
-    """The code and text of each token, and by kind the sorted distinct keys
-    of the texts, how often learned texts have them, and what finds them."""
+    """The code and text of each token in reading order, and by kind the sorted
+    distinct keys of the texts, how often learned texts have them, and what
+    finds them.  The first token of a text follows the end of another."""
     words, code, row = tokens(texts["text"].combine_chunks())
+    reading = np.argsort(row, kind="stable")
+    code, row = code[reading], row[reading]
     learned = ~texts["held_out"].to_numpy().astype(bool)
     counts = np.bincount(code, learned[row], len(words)).astype(np.int64)
     keys = hashes(words)
+    before = np.roll(code, 1)
+    pairs, pair = np.unique(keys[before] * np.uint64(SPREAD) + keys[code], return_inverse=True)
     order = np.argsort(keys)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
@@ -164,6 +173,7 @@ def wanted(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, dict]:
     by_key = np.argsort(dealt(runs))
     return code, row, {
         "word": (keys[order], counts[order], (words, place)),
+        "pair": (pairs, np.bincount(pair, learned[row], len(pairs)).astype(np.int64), (before, pair)),
         "run": (dealt(runs)[by_key], run_counts[by_key], runs[by_key]),
     }
 
@@ -173,12 +183,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     for every row of ``docs``; the model learns from rows not held out.
 
     With a token's count c, all N tokens, V distinct ones and the automaton's
-    probability s of its spelling, its probability is ``(c + V * s) / (N + V)``,
-    for tokens that training lacks too.  ``base_score`` adds one to each count
+    probability s of its spelling, its probability anywhere is
+    ``p = (c + V * s) / (N + V)``, for tokens that training lacks too.  After a
+    token seen h times, f of them before this one, it is
+    ``(f + PRIOR * p) / (h + PRIOR)``.  ``base_score`` adds one to each count
     instead and takes all tokens that training lacks as one.
 
     Texts are dealt into blocks of about ``BLOCK_BYTES``.  Each block sends its
-    distinct words and byte runs with their counts to at least as many parts, by
+    distinct words, word pairs and byte runs with their counts to at least as many parts, by
     ranges of their keys.  A part adds up the counts of all blocks and answers each
     one in the order it asked, so no task ever holds the whole model, and
     nothing is left out of it.  A null or empty text is its end alone; null ids
@@ -215,7 +227,6 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             cuts = np.cumsum([len(s) // 8 for s in sent])[:-1]
             for name, values in answers.items():
                 columns[name] = pa.array(map(packed, np.split(values[at], cuts)), pa.binary())
-            del keys, at
         return pa.table(columns).select(ANSWER)
 
     def answer(texts: pa.Table, counts: pa.Table) -> pa.Table:
@@ -227,7 +238,9 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         c = got["word"][place]
         spelling = Automaton(asked["run"][2], got["run"], got["run_total"], got["run_kinds"]).score(words) * math.log(10)
         with np.errstate(divide="ignore"):
-            chance = np.logaddexp(np.log(c), math.log(max(kinds, 1)) + spelling) - math.log(n_all + max(kinds, 1))
+            alone = np.logaddexp(np.log(c), math.log(max(kinds, 1)) + spelling) - math.log(n_all + max(kinds, 1))
+            before, pair = asked["pair"][2]
+            chance = np.logaddexp(np.log(got["pair"])[pair], math.log(PRIOR) + alone[code]) - np.log(c + PRIOR)[before]
         n = len(texts)
         return pa.table(
             {
@@ -237,7 +250,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 "n_known": pa.array(np.bincount(row, (c > 0)[code], n).astype(np.int64)),
                 "train_tokens": pa.array(np.full(n, n_all, np.int64)),
                 "base_score": pa.array(np.bincount(row, np.log10((c + 1) / (n_all + kinds + 1))[code], n)),
-                "score": pa.array(np.bincount(row, chance[code], n) / math.log(10)),
+                "score": pa.array(np.bincount(row, chance, n) / math.log(10)),
             }
         )
 

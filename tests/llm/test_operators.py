@@ -159,6 +159,34 @@ def test_language_model_beats_added_counts_on_held_out_texts(spark, small_dir):
     assert sums[0] > sums[1]
 
 
+def test_language_model_reads_texts_in_order(docs):
+    held = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
+    rows = [(r.doc_id, [*words(lowered(r.text)), ""]) for r in docs.select("doc_id", "text").collect()]
+    learned = [found for i, found in rows if i is None or i % 5 != 2]
+    count = Counter(w for found in learned for w in found)
+    follows = Counter(pair for found in learned for pair in zip(["", *found], found))
+    n, v = sum(count.values()), len(count)
+    automaton = language_model.Automaton(*language_model.gram_counts([w.encode() for w in count], np.array(list(count.values()))))
+    every = sorted({w for _, found in rows for w in found})
+    alone = {w: math.log10(count[w] / (n + v) + v * 10**s / (n + v)) if count[w] else s + math.log10(v / (n + v)) for w, s in zip(every, automaton.score([w.encode() for w in every]))}
+    k = language_model.PRIOR
+
+    def chance(before, word):
+        seen = follows[before, word]
+        return math.log10(seen + k * 10 ** alone[word]) - math.log10(count[before] + k) if seen else alone[word] + math.log10(k / (count[before] + k))
+
+    want = sorted((str(i), round(sum(map(chance, ["", *found], found)), 5)) for i, found in rows)
+    assert sorted((str(r.doc_id), round(r.score, 5)) for r in language_model.score(docs, held).collect()) == want
+
+
+def test_language_model_prefers_prose_to_its_words_shuffled(spark, small_dir):
+    prose = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").select("text").collect()]
+    shuffled = [" ".join(random.Random(1).sample(t.split(), len(t.split()))) for t in prose[:40]]
+    table = spark.createDataFrame(list(enumerate(prose + shuffled)), "doc_id long, text string")
+    got = language_model.score(table, (F.col("doc_id") < 40) | (F.col("doc_id") >= len(prose))).where("held_out").collect()
+    assert sum(r.score for r in got if r.doc_id < 40) > sum(r.score for r in got if r.doc_id >= 40)
+
+
 def test_language_model_prefers_prose_to_random_strings(spark, small_dir):
     prose = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").select("text").limit(60).collect()]
     rnd = random.Random(1)  # the strings are made up for the test
