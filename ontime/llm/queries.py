@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from ontime.llm import (
     bpe_codec,
+    fill_in_middle as middles,
     language_model,
     mixing,
     near_dedup,
     quality_classifier,
     quality_rules,
     sharding,
+    substring_dedup,
     token_counts as counts,
     vector_search,
     warc,
@@ -115,3 +117,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector with all others."""
     return vector_search.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three and rearranged for learning to fill in its
+    middle, with digests of the output and of the text rebuilt from it."""
+    made = middles.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left in every document without passages of 35 words that recur."""
+    kept = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
