@@ -44,7 +44,9 @@ class ChunkCounts:
         """How many units start in each of some chunks that stand end to end.
         The first one starts a text."""
         fresh = []
-        for chunk in set(chunks) - self.recent.keys():
+        for chunk in set(chunks):
+            if chunk in self.recent:
+                continue
             if (known := self.older.get(chunk)) is None:
                 fresh.append(chunk)
             else:
