@@ -185,18 +185,22 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     folder = new_folder(docs.sparkSession, "repeats")
     factors = stored(parse(texts, length), f"{folder}/factors")
     index = factors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times"), (F.min("block") == F.max("block")).alias("alike"))
-    found = stored(
-        factors.join(index.where("times > 1"), "anchor").select("doc_id", "text_hash", "start", "windows", "alike"), f"{folder}/found"
-    )
+    place = ["doc_id", "text_hash", "start", "windows"]
+    block = F.when(~F.col("alike"), F.col("block")).alias("block")
+    found = stored(factors.join(index.where("times > 1"), "anchor").select(*place, "alike", block), f"{folder}/found")
 
     def with_spans(spans: DataFrame, how: str) -> DataFrame:
         by_text = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
         joined = texts.join(by_text, texts["doc_id"].eqNullSafe(by_text["id"]) & (texts["text_hash"] == by_text["hash"]), how)
         return joined.select("doc_id", "text", "text_hash", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
-    # Rows that share id and text have the same spans, noted for one of them.
-    unsure = found.where("not alike").select("doc_id", "text_hash", "start", "windows").distinct()
-    windows = stored(windows_in(with_spans(unsure, "inner"), length), f"{folder}/windows")
+    # Where blocks with one anchor differ, those that recur are copies as well,
+    # and the windows of one of each kind are compared.
+    unsure = found.where("not alike")
+    kinds = unsure.groupBy("block").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*place)).alias("one"))
+    whole = unsure.join(kinds.where("times > 1"), "block", "left_semi").select(*place).union(found.where("alike").select(*place))
+    windows = stored(windows_in(with_spans(kinds.select("one.*"), "inner"), length), f"{folder}/windows")
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    copied = windows.join(again, "window", "left_semi").drop("window").union(found.where("alike").drop("alike"))
+    copied = windows.join(again, "window", "left_semi").select(*place).union(whole)
+    # Rows that share id and text have the same spans.
     return without(with_spans(copied.distinct(), "left"), length)
