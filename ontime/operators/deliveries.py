@@ -17,9 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ontime.operators.loads import read_report_table
 from ontime.operators.report import route_month_report
-from ontime.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_SCHEMA, REPORT_COLUMNS
+from ontime.schemas import FLIGHT_COLUMN_NAMES, FLIGHT_SCHEMA
+from ontime.sources import snapshots
 from ontime.sources.tables import PARTITION_COLUMNS
-from ontime.workspace import new_folder, path_exists
+from ontime.workspace import path_exists
 
 LEDGER = "number int, delivery string, load string"
 
@@ -73,18 +74,14 @@ def load_delivery(
     same_month = [F.col(f"m.{c}").eqNullSafe(F.col(f"f.{c}")) for c in PARTITION_COLUMNS]
     years = sorted({row.year for row in changed})
     touched = archived.where(F.col("load").isin(list(current.values())) & F.col("year").isin(years)).alias("f").join(F.broadcast(months).alias("m"), same_month, "left_semi")
-    staged = new_folder(spark, "refreshed-months")
-    route_month_report(touched.select(*FLIGHT_COLUMN_NAMES), carriers, airports).write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    # A month left without flights is overwritten by one row that readers skip.
-    emptied = months.alias("m").join(rows.alias("f"), same_month, "left_anti").withColumn("flight_count", F.lit(0).cast("long"))
-    rows.unionByName(emptied, allowMissingColumns=True).select(*REPORT_COLUMNS).repartition(*PARTITION_COLUMNS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*PARTITION_COLUMNS).parquet(report)
+    # Months left without flights have no new files and leave the report.
+    touched_months = [snapshots.partition_name(PARTITION_COLUMNS, row) for row in changed]
+    written = snapshots.add_files(route_month_report(touched.select(*FLIGHT_COLUMN_NAMES), carriers, airports), report, PARTITION_COLUMNS)
+    snapshots.change(spark, report, touched_months, lambda _: written)
     for noted in loads[len(refreshed) :]:
         _note(spark, f"{archive}/_refreshed", tuple(noted))
 
 
 def read_report(spark: SparkSession, report: str) -> DataFrame:
     """The report that :func:`load_delivery` keeps."""
-    return read_report_table(spark, report).where("flight_count > 0")
+    return read_report_table(spark, report)

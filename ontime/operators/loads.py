@@ -22,7 +22,7 @@ def load_period(
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored report, columns in report order."""
+    """The stored report, columns in report order; no rows if none was stored."""
     return read_table(spark, path, REPORT_SCHEMA, REPORT_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def backfill_by_year(
     left = flights.where(F.col("year").isNotNull() & ~F.col("year").isin(sorted(done))) if done else flights.where("year is not null")
     staged = new_folder(spark, "backfill")
     route_month_report(left, carriers, airports).write.partitionBy("year").parquet(staged)
-    report = read_table(spark, staged, REPORT_SCHEMA, REPORT_COLUMNS)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(staged).select(*REPORT_COLUMNS)
     # One value per calendar year: a bounded list.
     years = sorted(r.year for r in report.select("year").distinct().collect())
     for year in years:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.joins import lookup
-from ontime.operators.loads import load_period
+from ontime.operators.loads import load_period, read_report_table
 from ontime.plans import inputs
 from ontime.streaming import jobs
 from ontime.streaming.sources import as_glob, flight_stream, kv_line_stream
@@ -56,7 +56,7 @@ def stream_route_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/report",
         f"{run}/checkpoint",
     )
-    return jobs.read_report(spark, f"{run}/report")
+    return read_report_table(spark, f"{run}/report")
 
 
 def stream_kv_route_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_kv_route_month_report(spark: SparkSession, data_dir: str) -> DataFram
         f"{run}/report",
         f"{run}/checkpoint",
     )
-    return jobs.read_report(spark, f"{run}/report")
+    return read_report_table(spark, f"{run}/report")
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/report",
         f"{run}/checkpoint",
     )
-    return jobs.read_report(spark, f"{run}/report")
+    return read_report_table(spark, f"{run}/report")
 
 
 def daily_delays_with_watermark(

@@ -1,16 +1,15 @@
 """The stored route-month table: create, replace, read and keyed upsert.
 
 The table is Parquet partitioned by (year, month).  Because the report key
-contains both partition columns, an upsert touches exactly the months of
-the incoming rows: those months are read, merged with the updates, staged,
-and written back with a dynamic partition overwrite, so the files of every
-other month stay as they are.  A load is idempotent, so rerunning one that
-stopped half-way ends in the same table.
+contains both partition columns, an upsert touches exactly the months of the
+incoming rows: those months are read, merged with the updates and written as
+new files; the files of every other month stay as they are.  Each change is a
+new version of the table (see :mod:`ontime.sources.snapshots`), so readers see
+all of it or nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ontime.operators.joins import join_on_keys
-from ontime.workspace import create_marker, glob_files, new_folder, path_exists, remove_own_folder, subfolders
+from ontime.sources import snapshots
+from ontime.workspace import new_folder, remove_own_folder
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -41,21 +41,26 @@ def write_table(
     name: str | None = None,
 ) -> None:
     """Create or fully replace the table at ``path``, partitioned by
-    ``partition_by``; optionally register it in the catalog as ``name``.
-
-    Rows are clustered by partition before writing so that each task writes
-    few partition folders and every month gets few files.
+    ``partition_by``; optionally register the rows in the catalog as ``name``,
+    which stands for them until it is written again.
     """
-    writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    if name:
-        writer.option("path", path).format("parquet").saveAsTable(name)
-    else:
-        writer.parquet(path)
+    spark = df.sparkSession
+    written = snapshots.add_files(df, path, partition_by)
+    snapshots.change(spark, path, None, lambda _: written)
+    if name and written:
+        # A new table has all its partitions in the folder of one load.
+        load = next(iter(written.values()))
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path.rstrip('/')}/data/load={load}'")
+        spark.catalog.recoverPartitions(name)
+    elif name:
+        df.limit(0).write.mode("overwrite").saveAsTable(name)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
-    """Read the table with its declared types and restore the column order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str], version: int | None = None) -> DataFrame:
+    """Read the table, or an earlier version of it, with its declared types
+    and the column order.  A table that was never written has no rows."""
+    return snapshots.read(spark, path, schema, snapshots.version(spark, path, version).loads).select(*columns)
 
 
 def describe_table(
@@ -67,13 +72,12 @@ def describe_table(
     Partition columns come first, as the table's readers see them.  A table
     without any row has no files to tell its columns; they are as declared.
     """
-    stored = bool(glob_files(spark, f"{path.rstrip('/')}/{partition_by[0]}=*"))
-    table = spark.read.parquet(path) if stored else spark.createDataFrame([], schema)
+    loads = snapshots.version(spark, path).loads
+    table = snapshots.read(spark, path, None if loads else schema, loads)
     names = [*partition_by, *[c for c in table.columns if c not in partition_by]]
     types = dict(table.dtypes)
     declared = [(f.name, f.dataType.simpleString()) for f in schema]
     filled = [F.count(F.col(f"`{c}`")).alias(f"filled_{i}") for i, c in enumerate(names)]
-    # One row of counts, fetched because a later load replaces the files.
     n, *counts = table.agg(F.count(F.lit(1)).alias("n"), *filled).first()
     rows = [
         (load, i + 1, c, types[c], n, counts[i], i < len(declared) and declared[i] == (c, types[c])) for i, c in enumerate(names)
@@ -95,27 +99,6 @@ def upsert(
     return kept.unionByName(updates.select(*existing.columns))
 
 
-def _overwrite_months(
-    spark: SparkSession, merged: str, path: str, schema: T.StructType, partition_by: Sequence[str]
-) -> None:
-    """Write the staged rows over the partitions of the table that they are in."""
-    rows = spark.read.schema(schema).parquet(merged).repartition(*partition_by)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def finish_merges(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Complete upserts that were stopped while they overwrote the table.
-
-    Their staged merges hold all rows of the months they touch.  One that was
-    stopped before it was fully staged changed nothing and is skipped; one
-    completed here is marked, so that later loads don't repeat it.
-    """
-    for merge in subfolders(spark, f"{path.rstrip('/')}/_merges"):
-        if path_exists(spark, f"{merge}/_SUCCESS") and not path_exists(spark, f"{merge}/_FINISHED"):
-            _overwrite_months(spark, merge, path, schema, partition_by)
-            create_marker(spark, f"{merge}/_FINISHED")
-
-
 def upsert_table(
     spark: SparkSession,
     df: DataFrame,
@@ -127,32 +110,20 @@ def upsert_table(
     """Merge ``df`` into the table at ``path`` by ``keys``, creating it if absent.
 
     The incoming rows are computed once and staged under the checkpoint
-    folder; the key check, the merge and the final write all read the
-    staged copy.  Only the months present in ``df`` are rewritten.  An
-    empty batch writes nothing.  A batch with a repeated key is rejected
-    before the table is touched.
+    folder; the key check and the merge read the staged copy.  Only the months
+    present in ``df`` are rewritten.  An empty batch and one with a repeated
+    key, which is an error, change nothing.
     """
-    columns = [f.name for f in schema.fields]
     staging = new_folder(spark, "upsert-staging")
-    df.select(*columns).write.parquet(f"{staging}/updates")
-    updates = spark.read.schema(schema).parquet(f"{staging}/updates").select(*columns)
     try:
+        touched = snapshots.add_files(df.select(*schema.names), staging, partition_by)
+        updates = snapshots.read(spark, staging, schema, touched)
         assert_unique(updates, keys)
-        if not path_exists(spark, path):
-            write_table(updates, path, partition_by)
-            return
-        finish_merges(spark, path, schema, partition_by)
-        touched = updates.select(*partition_by).distinct()
-        if touched.limit(1).count() == 0:
-            return
-        current = read_table(spark, path, schema, columns)
-        in_touched = join_on_keys(current, touched, partition_by, how="left_semi", null_safe=True)
-        merged = upsert(in_touched, updates, keys, null_safe=True, check=False)
-        # The merge is staged inside the table's folder (readers skip it)
-        # before any stored row is overwritten, and stays there until all are.
-        pending = f"{path.rstrip('/')}/_merges/{uuid.uuid4().hex}"
-        merged.write.parquet(pending)
-        _overwrite_months(spark, pending, path, schema, partition_by)
-        remove_own_folder(spark, pending)
+
+        def merge(table: snapshots.Version) -> dict[str, str] | None:
+            current = snapshots.read(spark, path, schema, {p: load for p, load in table.loads.items() if p in touched})
+            return snapshots.add_files(upsert(current, updates, keys, check=False), path, partition_by) or None
+
+        snapshots.change(spark, path, list(touched), merge)
     finally:
         remove_own_folder(spark, staging)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.operators import kvtext
@@ -17,7 +18,6 @@ from ontime.operators.report import add_names, route_month_report
 from ontime.operators.stats import mergeable_route_month_stats
 from ontime.schemas import FLIGHT_COLUMN_NAMES, REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
 from ontime.sources.tables import read_table, upsert_table
-from ontime.workspace import path_exists
 
 
 def run_to_end(query_builder, checkpoint: str) -> StreamingQuery:
@@ -151,14 +151,21 @@ def kv_report_stream(
 
 
 ALERT_KEY = ["op_unique_carrier", "fl_date"]
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("op_unique_carrier", T.StringType()),
+        T.StructField("fl_date", T.DateType()),
+        T.StructField("scheduled", T.LongType()),
+        T.StructField("cancelled", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)
 
 
 def cancellation_alert_stream(flights: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Scheduled and cancelled flights per carrier and day, kept as state
     and upserted by key into ``table``; alerts are read from it with
     :func:`cancellation_alerts`."""
-    from pyspark.sql import types as T
-
     counts = (
         keep_valid(flights)
         .where(F.col("op_unique_carrier").isNotNull())
@@ -169,20 +176,11 @@ def cancellation_alert_stream(flights: DataFrame, table: str, checkpoint: str) -
         )
         .withColumn("year", F.year("fl_date"))
     )
-    schema = T.StructType(
-        [
-            T.StructField("op_unique_carrier", T.StringType()),
-            T.StructField("fl_date", T.DateType()),
-            T.StructField("scheduled", T.LongType()),
-            T.StructField("cancelled", T.LongType()),
-            T.StructField("year", T.IntegerType()),
-        ]
-    )
     spark = flights.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = _persisted(batch)
-        upsert_table(spark, rows, table, ALERT_KEY + ["year"], schema, partition_by=["year"])
+        upsert_table(spark, rows, table, ALERT_KEY + ["year"], ALERT_SCHEMA, partition_by=["year"])
         rows.unpersist()
 
     return run_to_end(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
@@ -193,7 +191,7 @@ def cancellation_alerts(
 ) -> DataFrame:
     """Carrier-days with at least ``min_scheduled`` flights of which at
     least ``min_rate`` were cancelled."""
-    counts = spark.read.parquet(table)
+    counts = read_table(spark, table, ALERT_SCHEMA, ALERT_SCHEMA.names)
     rate = F.col("cancelled") / F.col("scheduled")
     return counts.where((F.col("scheduled") >= min_scheduled) & (rate >= min_rate)).select(
         "op_unique_carrier", "fl_date", "scheduled", "cancelled", rate.alias("cancel_rate")
@@ -287,10 +285,3 @@ def daily_late_arrivals_stream(
         )
     )
     return run_to_end(daily.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
-
-
-def read_report(spark: SparkSession, table: str) -> DataFrame:
-    """A stored report table in report column order (empty if never written)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return read_table(spark, table, REPORT_SCHEMA, REPORT_COLUMNS)

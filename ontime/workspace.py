@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,20 +61,29 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The entries of a folder, oldest first; none if it doesn't exist."""
-    fs, p = _fs_path(spark, path)
-    found = list(fs.listStatus(p)) if fs.exists(p) else []
-    return [f.getPath().toString() for f in sorted(found, key=lambda f: f.getModificationTime())]
-
-
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern."""
     fs, p = _fs_path(spark, pattern)
     return [f.getPath().toString() for f in fs.globStatus(p) or []]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p).close()
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its text in one step; False if there is one already."""
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_path(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    draft, target = fs.makeQualified(draft), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # No option to overwrite, so renaming fails if the file exists.
+    options = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    try:
+        context.rename(draft, target, options)
+        return True
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from ontime.operators import loads
 from ontime.operators.report import route_month_report
 from ontime.plans import inputs
 from ontime.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
-from ontime.sources import tables as table_store
-from ontime.sources.tables import DuplicateKeyError, upsert, upsert_table, write_table
+from ontime.sources import snapshots
+from ontime.sources.tables import DuplicateKeyError, read_table, upsert, upsert_table, write_table
 
 
 def _rows(df):
@@ -139,23 +138,48 @@ def test_new_backfill_loads_corrected_flights(spark, tables, scratch):
     assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
 
 
-def test_next_load_completes_one_that_stopped_while_overwriting(spark, tables, scratch, monkeypatch):
+def test_readers_see_a_load_whole_or_not_at_all(spark, tables, scratch, monkeypatch):
     flights, carriers, airports = tables
-    path, whole = f"{scratch}/stopped", f"{scratch}/unstopped"
-    january = flights.where("month = 1 and op_carrier_fl_num % 2 = 0")
-    for target in (path, whole):
-        loads.load_period(spark, flights, carriers, airports, target)
-    loads.load_period(spark, january, carriers, airports, whole)
+    path = f"{scratch}/t"
+    loads.load_period(spark, flights, carriers, airports, path)
+    old = _rows(loads.read_report_table(spark, path))
+    reader = loads.read_report_table(spark, path)
+    late = flights.where("month = 1").withColumn("arr_delay_new", F.col("arr_delay_new") + 1)
 
-    def stop(spark, merged, path, schema, partition_by):
-        # What a load killed between deleting the old months and writing the new ones leaves.
-        for year in spark.read.parquet(merged).select("year").distinct().collect():
-            shutil.rmtree(f"{path}/year={year[0]}/month=1")
+    def stop(*_):
+        # All files are written; another reader comes before they are published.
+        assert _rows(loads.read_report_table(spark, path)) == old
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(table_store, "_overwrite_months", stop)
+        patch.setattr(snapshots, "publish", stop)
         with pytest.raises(InterruptedError):
-            loads.load_period(spark, january, carriers, airports, path)
-    loads.load_period(spark, january.where("year = 2019"), carriers, airports, path)
+            loads.load_period(spark, late, carriers, airports, path)
+    assert _rows(loads.read_report_table(spark, path)) == old
+    loads.load_period(spark, late, carriers, airports, path)
+    assert _rows(loads.read_report_table(spark, path)) != old
+    assert _rows(reader) == _rows(read_table(spark, path, REPORT_SCHEMA, REPORT_COLUMNS, version=1)) == old
+
+
+@pytest.mark.parametrize("other_month", [1, 2])
+def test_of_two_loads_at_once_neither_is_lost(spark, tables, scratch, monkeypatch, other_month):
+    flights, carriers, airports = tables
+    path, whole = f"{scratch}/both", f"{scratch}/one-by-one"
+    more = lambda month: flights.where(F.col("month") == month).withColumn("arr_delay_new", F.col("arr_delay_new") + month)
+    other = more(other_month).where("op_carrier_fl_num % 2 = 0")
+    for target in (path, whole):
+        loads.load_period(spark, flights, carriers, airports, target)
+    for part in (other, more(1).where("op_carrier_fl_num % 3 = 0")):
+        loads.load_period(spark, part, carriers, airports, whole)
+    publish, waiting = snapshots.publish, [other]
+
+    def publish_late(*args):
+        # The other load is published while this one is ready to be.
+        while waiting:
+            loads.load_period(spark, waiting.pop(), carriers, airports, path)
+        return publish(*args)
+
+    monkeypatch.setattr(snapshots, "publish", publish_late)
+    loads.load_period(spark, more(1).where("op_carrier_fl_num % 3 = 0"), carriers, airports, path)
     assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
+    assert snapshots.version(spark, path).number == 3
