@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.operators import deliveries, loads, report, trends
+from ontime.operators import deliveries, history, loads, report, trends
 from ontime.operators.cleaning import keep_valid
 from ontime.operators.stats import row_count
 from ontime.plans import inputs
@@ -57,6 +57,15 @@ def report_from_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.read_report(spark, f"{folder}/report")
 
 
+def report_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the report of flights, then that of the updates, and return every
+    state of every row with the loads that wrote and replaced it."""
+    path = new_folder(spark, "report-history")
+    for name in ("flights", "flight_updates"):
+        history.load_report(spark, path, _report(spark, data_dir, name))
+    return history.history(spark, path)
+
+
 def report_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the stored report after a create, an upsert and a full
     replace, compared with the declared ones."""
