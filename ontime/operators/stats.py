@@ -31,24 +31,44 @@ MEASURES = [
 ]
 
 
-def _value_counts(clean: DataFrame, keys: Sequence[str], arr: str, date: str) -> DataFrame:
-    """Stage 1: one row per (key, arrival delay value) with the counts and
-    sums every measure needs.  All buffers are fixed-width, so this is a
-    code-generated hash aggregate, partially aggregated before the shuffle."""
-    a = F.col(arr).cast("double")
-    dep = F.col("dep_delay_new").cast("double")
-    return clean.groupBy(*keys, a.alias("__arr")).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min(date).alias("__first_date"),
-        F.count(dep).alias("__n_dep"),
-        F.sum(dep).alias("__s_dep"),
-        F.sum(F.col("diverted").cast("double")).alias("__s_div"),
-        F.sum(F.col("cancelled").cast("double")).alias("__s_canc"),
-        F.sum(F.col("air_time").cast("double")).alias("__s_air"),
-        F.count(F.col("air_time")).alias("__n_air"),
+# What the counts of one (group, delay value) hold, and how they add up.
+COUNTS = {
+    "n": F.sum,
+    "first_date": F.min,
+    "n_dep": F.sum,
+    "s_dep": F.sum,
+    "s_div": F.sum,
+    "s_canc": F.sum,
+    "s_air": F.sum,
+    "n_air": F.sum,
+}
+
+
+def value_counts(clean: DataFrame, keys: Sequence[str] = REPORT_KEY, arr: str = "arr_delay_new", date: str = "fl_date") -> DataFrame:
+    """One row per group and arrival delay value (``arr``) with the counts and
+    sums that every measure needs.
+
+    All buffers are fixed-width, so this is a code-generated hash aggregate,
+    partially aggregated before the shuffle.
+    """
+    dep, air = F.col("dep_delay_new").cast("double"), F.col("air_time").cast("double")
+    return clean.groupBy(*keys, F.col(arr).cast("double").alias("arr")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(date).alias("first_date"),
+        F.count(dep).alias("n_dep"),
+        F.sum(dep).alias("s_dep"),
+        F.sum(F.col("diverted").cast("double")).alias("s_div"),
+        F.sum(F.col("cancelled").cast("double")).alias("s_canc"),
+        F.sum(air).alias("s_air"),
+        F.count(air).alias("n_air"),
     )
 
 
+def added_counts(one: DataFrame, other: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """The value counts of two sets of flights together."""
+    return one.unionByName(other).groupBy(*keys, "arr").agg(*[add(c).alias(c) for c, add in COUNTS.items()])
+
+
 def route_month_stats(
     clean: DataFrame,
     keys: Sequence[str] = REPORT_KEY,
@@ -58,10 +78,18 @@ def route_month_stats(
 ) -> DataFrame:
     """Group clean flights on ``keys`` and compute the named measures.
 
+    The flights are aggregated once to :func:`value_counts`, from which
+    :func:`stats_of_counts` takes all measures.
+    """
+    return stats_of_counts(value_counts(clean, keys, arr, date), keys, measures)
+
+
+def stats_of_counts(counts: DataFrame, keys: Sequence[str] = REPORT_KEY, measures: Sequence[str] | None = None) -> DataFrame:
+    """The named measures of each group from its value counts.
+
     ``measures`` defaults to all nine of :data:`MEASURES`; NULL keys form
-    their own groups.  The flights are aggregated once to one row per
-    (group, delay value); a running count over each group's distinct delay
-    values then gives the exact median (the value at rank ceil(n/2)), and
+    their own groups.  A running count over each group's distinct delay
+    values gives the exact median (the value at rank ceil(n/2)), and
     a final aggregate on the same partitioning gives every measure:
 
     * max delay and its earliest date: the largest value row and its first date;
@@ -77,60 +105,25 @@ def route_month_stats(
     if unknown:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
     keys = list(keys)
-    vc = _value_counts(clean, keys, arr, date)
     if "med_arr_delay" in wanted:
-        ordered = Window.partitionBy(*keys).orderBy(F.col("__arr").asc()).rowsBetween(Window.unboundedPreceding, 0)
+        ordered = Window.partitionBy(*keys).orderBy(F.col("arr").asc()).rowsBetween(Window.unboundedPreceding, 0)
         whole = Window.partitionBy(*keys)
-        vc = vc.withColumn("__cum", F.sum("__n").over(ordered)).withColumn("__total", F.sum("__n").over(whole))
-    x = F.col("__arr")
-    n_dep = F.sum("__n_dep")
-    arr_with_dep = F.sum(F.when(F.col("__n_dep") > 0, x * F.col("__n_dep")).otherwise(F.lit(0.0)))
+        counts = counts.withColumn("up_to", F.sum("n").over(ordered)).withColumn("total", F.sum("n").over(whole))
+    x = F.col("arr")
+    n_dep = F.sum("n_dep")
+    arr_with_dep = F.sum(F.when(F.col("n_dep") > 0, x * F.col("n_dep")).otherwise(F.lit(0.0)))
     exprs = {
         "max_arr_delay": round2(F.max(x)),
-        "max_arr_delay_fl_date": F.max_by("__first_date", x),
-        "avg_arr_delay": round2(F.sum(x * F.col("__n")) / F.sum("__n")),
-        "med_arr_delay": round2(F.min(F.when(F.col("__cum") >= F.ceil(F.col("__total") / 2), x))),
-        "avg_time_recovered": round2(F.when(n_dep > 0, (F.sum("__s_dep") - arr_with_dep) / n_dep)),
-        "nr_diverted": F.sum("__s_div"),
-        "avg_airtime": round2(F.when(F.sum("__n_air") > 0, F.sum("__s_air") / F.sum("__n_air"))),
-        "flight_count": F.sum("__n").cast("long"),
-        "nr_cancelled": F.sum("__s_canc"),
+        "max_arr_delay_fl_date": F.max_by("first_date", x),
+        "avg_arr_delay": round2(F.sum(x * F.col("n")) / F.sum("n")),
+        "med_arr_delay": round2(F.min(F.when(F.col("up_to") >= F.ceil(F.col("total") / 2), x))),
+        "avg_time_recovered": round2(F.when(n_dep > 0, (F.sum("s_dep") - arr_with_dep) / n_dep)),
+        "nr_diverted": F.sum("s_div"),
+        "avg_airtime": round2(F.when(F.sum("n_air") > 0, F.sum("s_air") / F.sum("n_air"))),
+        "flight_count": F.sum("n").cast("long"),
+        "nr_cancelled": F.sum("s_canc"),
     }
-    return vc.groupBy(*keys).agg(*[exprs[m].alias(m) for m in wanted])
-
-
-# Rank accuracy of the quantile sketch used by the single-aggregate form:
-# the returned median's rank is within n / SKETCH_ACCURACY of ceil(n / 2).
-SKETCH_ACCURACY = 10000
-
-
-def mergeable_route_month_stats(clean: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
-    """All nine measures as ONE aggregate of mergeable buffers.
-
-    This form suits streaming state, where each group keeps one buffer per
-    measure across micro-batches: the worst delay and its earliest date
-    are a max over (delay, -day, date) structs and the median comes from a
-    quantile sketch (approximate: rank error below n / SKETCH_ACCURACY).
-    """
-    a = F.col("arr_delay_new").cast("double")
-    d = F.col("fl_date")
-    worst = F.max(F.struct(a.alias("arr"), (-F.unix_date(d)).alias("neg_day"), d.alias("date")))
-    grouped = clean.groupBy(*keys).agg(
-        worst.alias("__worst"),
-        round2(F.avg(a)).alias("avg_arr_delay"),
-        round2(F.percentile_approx(a, 0.5, SKETCH_ACCURACY)).alias("med_arr_delay"),
-        round2(F.avg(F.col("dep_delay_new").cast("double") - a)).alias("avg_time_recovered"),
-        F.sum(F.col("diverted").cast("double")).alias("nr_diverted"),
-        round2(F.avg(F.col("air_time").cast("double"))).alias("avg_airtime"),
-        F.count(F.lit(1)).alias("flight_count"),
-        F.sum(F.col("cancelled").cast("double")).alias("nr_cancelled"),
-    )
-    return grouped.select(
-        *keys,
-        round2(F.col("__worst.arr")).alias("max_arr_delay"),
-        F.col("__worst.date").alias("max_arr_delay_fl_date"),
-        *MEASURES[2:],
-    )
+    return counts.groupBy(*keys).agg(*[exprs[m].alias(m) for m in wanted])
 
 
 def key_frequency(df: DataFrame, keys: Sequence[str]) -> DataFrame:

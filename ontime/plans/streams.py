@@ -47,7 +47,7 @@ def stream_kv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route-month report kept current by a stateful streaming aggregation."""
+    """The route-month report kept current as flights arrive."""
     run = new_folder(spark, "stream-report")
     jobs.report_stream(
         flight_stream(spark, _table_glob(data_dir, "flights")),
@@ -94,14 +94,8 @@ def stream_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_folder(spark, "stream-upsert")
     carriers, airports = inputs.carriers(spark, data_dir), inputs.airports(spark, data_dir)
     load_period(spark, inputs.flights(spark, data_dir), carriers, airports, f"{run}/report")
-    jobs.upsert_batches_stream(
-        flight_stream(spark, _table_glob(data_dir, "flight_updates")),
-        carriers,
-        airports,
-        f"{run}/delivered",
-        f"{run}/report",
-        f"{run}/checkpoint",
-    )
+    updates = flight_stream(spark, _table_glob(data_dir, "flight_updates"))
+    jobs.report_stream(updates, carriers, airports, f"{run}/report", f"{run}/checkpoint")
     return read_report_table(spark, f"{run}/report")
 
 

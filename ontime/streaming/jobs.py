@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.operators import kvtext
 from ontime.operators.cleaning import clean_flights, keep_valid
-from ontime.operators.report import add_names, route_month_report
-from ontime.operators.stats import mergeable_route_month_stats
-from ontime.schemas import FLIGHT_COLUMN_NAMES, REPORT_COLUMNS, REPORT_KEY, REPORT_SCHEMA
-from ontime.sources.tables import read_table, upsert_table
+from ontime.operators.report import add_names
+from ontime.operators.stats import added_counts, stats_of_counts, value_counts
+from ontime.schemas import FLIGHT_COLUMN_NAMES, REPORT_KEY, REPORT_SCHEMA
+from ontime.sources import snapshots
+from ontime.sources.tables import PARTITION_COLUMNS, read_table, upsert_table
 
 
 def run_to_end(query_builder, checkpoint: str) -> StreamingQuery:
@@ -32,54 +33,59 @@ def _persisted(batch: DataFrame):
     return batch.persist()
 
 
-def report_stream(
-    flights: DataFrame, carriers: DataFrame, airports: DataFrame, table: str, checkpoint: str
-) -> StreamingQuery:
-    """Keep the route-month report current as flight rows arrive.
+COUNTS_SCHEMA = T.StructType(
+    [
+        *REPORT_SCHEMA[:5],
+        T.StructField("arr", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("first_date", T.DateType()),
+        T.StructField("n_dep", T.LongType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("s_dep", "s_div", "s_canc", "s_air")],
+        T.StructField("n_air", T.LongType()),
+    ]
+)
+
+
+def _add_to_report(
+    flights: DataFrame, batch_id: int, carriers: DataFrame, airports: DataFrame, counts: str, table: str
+) -> None:
+    """Add a batch of flights to the report at ``table``.
 
-    The nine statistics are one stateful streaming aggregation of mergeable
-    buffers on the report key (the state lives in the checkpoint; the median
-    comes from a quantile sketch); each micro-batch's changed
-    groups get their names and are upserted into the stored table.
+    ``counts`` keeps how often each group had each delay, from which every
+    measure follows exactly, however the flights are cut into batches.  A batch
+    rewrites only the counts and the report of its own months.  The counts'
+    version tells which batches they hold, so a replayed one isn't added again.
     """
-    stats = mergeable_route_month_stats(clean_flights(flights), REPORT_KEY)
     spark = flights.sparkSession
+    new = _persisted(value_counts(clean_flights(flights)))
+    # One row for each calendar month of the batch.
+    months = [snapshots.partition_name(PARTITION_COLUMNS, month) for month in new.select(*PARTITION_COLUMNS).distinct().collect()]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = _persisted(add_names(batch, carriers, airports).select(*REPORT_COLUMNS))
-        upsert_table(spark, changed, table, REPORT_KEY, REPORT_SCHEMA)
-        changed.unpersist()
-
-    return run_to_end(stats.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    def held(version: snapshots.Version) -> DataFrame:
+        return snapshots.read(spark, counts, COUNTS_SCHEMA, {m: version.loads[m] for m in months if m in version.loads})
 
+    def add(version: snapshots.Version) -> dict[str, str] | None:
+        return None if version.number > batch_id else snapshots.add_files(added_counts(held(version), new), counts, PARTITION_COLUMNS)
 
-def _report_of_touched_months(
-    spark: SparkSession, table: str, batch_id: int, carriers: DataFrame, airports: DataFrame
-) -> DataFrame:
-    """The report of every month that batch ``batch_id`` of the flight table
-    has flights of, from the table's flights of all batches."""
-    # At most one row per calendar month of the batch.
-    touched = clean_flights(spark.read.parquet(f"{table}/batch_id={batch_id}")).select("year", "month").distinct().alias("t")
-    stored = spark.read.parquet(table).select(*FLIGHT_COLUMN_NAMES).alias("s")
-    same_month = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("year", "month")]
-    return route_month_report(stored.join(F.broadcast(touched), same_month, "left_semi"), carriers, airports)
+    version = snapshots.change(spark, counts, months, add)
+    report = add_names(stats_of_counts(held(version)), carriers, airports)
+    upsert_table(spark, report, table, REPORT_KEY, REPORT_SCHEMA)
+    new.unpersist()
 
 
-def upsert_batches_stream(
-    flights: DataFrame, carriers: DataFrame, airports: DataFrame, delivered: str, table: str, checkpoint: str
+def report_stream(
+    flights: DataFrame, carriers: DataFrame, airports: DataFrame, table: str, checkpoint: str
 ) -> StreamingQuery:
-    """Merge the report of a delivery into the stored table by key, batch by
-    batch as its flights arrive.
+    """Merge the report of arriving flights into the stored one by key, batch
+    by batch.
 
-    The delivery's flights are kept in ``delivered``, so a key that several
-    batches touch gets the statistics of all its delivered flights.
+    A key that several batches touch gets the statistics of all its flights
+    since the stream began.  Their counts are kept beside its progress in
+    ``checkpoint``.
     """
-    spark = flights.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{delivered}/batch_id={batch_id}")
-        report = _report_of_touched_months(spark, delivered, batch_id, carriers, airports)
-        upsert_table(spark, report, table, REPORT_KEY, REPORT_SCHEMA)
+        _add_to_report(batch, batch_id, carriers, airports, f"{checkpoint.rstrip('/')}/counts", table)
 
     return run_to_end(flights.writeStream.foreachBatch(merge), checkpoint)
 
@@ -134,18 +140,13 @@ def kv_report_stream(
     report_table: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Arriving key/value text to typed flights to the route-month report.
-
-    The report of every month a batch touches is recomputed from all stored
-    flights of that month and upserted, so late rows for old months are
-    counted exactly.
-    """
+    """Arriving key/value text to typed flights to the route-month report."""
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _store_records(batch, batch_id, flights_table)
-        report = _report_of_touched_months(spark, flights_table, batch_id, carriers, airports)
-        upsert_table(spark, report, report_table, REPORT_KEY, REPORT_SCHEMA)
+        flights = spark.read.parquet(f"{flights_table}/batch_id={batch_id}")
+        _add_to_report(flights, batch_id, carriers, airports, f"{checkpoint.rstrip('/')}/counts", report_table)
 
     return run_to_end(lines.writeStream.foreachBatch(write), checkpoint)
 
