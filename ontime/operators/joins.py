@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark gives a table without known size, such as one made in memory, the
+# largest number there is.  No real table holds an exabyte.
+UNKNOWN_BYTES = 1 << 60
+
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "none")
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes and column
-    widths, the figure Spark's own broadcast decision uses), or None when
-    it is unavailable."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size) if isinstance(size, int) else int(size.toString())
-    except Exception:  # an estimate is optional; the row count decides then
-        return None
+    widths, the figure Spark's own broadcast decision uses), or None if it has none."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return size if size < UNKNOWN_BYTES else None
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

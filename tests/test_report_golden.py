@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ontime.operators.joins import hinted, is_small
 from ontime.operators.report import route_month_report, route_month_report_legacy
 from ontime.operators.trends import filter_route, trend
 from ontime.schemas import FLIGHT_COLUMN_NAMES, REPORT_COLUMNS
@@ -82,6 +83,16 @@ def test_join_strategy_does_not_change_values(frames, strategy):
     assert _by_key(route_month_report(*frames, strategy=strategy)) == EXPECTED
 
 
+def test_too_large_a_side_is_not_broadcast(spark, scratch):
+    lookup = spark.createDataFrame(spark.sparkContext.parallelize([(1, "a"), (2, "b")]), "id int, val string")
+    assert is_small(lookup) and not is_small(lookup, max_rows=1)
+    with pytest.raises(ValueError):
+        hinted(lookup, "broadcast", max_rows=1)
+    lookup.write.parquet(f"{scratch}/lookup")
+    stored = spark.read.parquet(f"{scratch}/lookup")
+    assert is_small(stored) and not is_small(stored, max_bytes=10)
+
+
 def test_udf_cleaning_equals_native_without_nan(frames):
     assert _by_key(route_month_report(*frames, engine="udf")) == EXPECTED
 
