@@ -156,7 +156,14 @@ def test_language_model_counts_and_gain(docs, no_docs):
 def test_language_model_beats_added_counts_on_held_out_texts(spark, small_dir):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     sums = language_model.score(table, F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
-    assert sums[0] > sums[1]
+    # base_score takes all unseen words as one, while score tells them apart;
+    # so spell them out for it with a model of the learned words.
+    rows = [(r.doc_id % 7 == 2, [*words(lowered(r.text)), ""]) for r in table.select("doc_id", "text").collect()]
+    count = Counter(w for held, found in rows if not held for w in found)
+    unseen = Counter(w for held, found in rows if held for w in found if w not in count)
+    automaton = language_model.Automaton(*language_model.gram_counts([w.encode() for w in count], np.array(list(count.values()))))
+    spelled = automaton.score([w.encode() for w in unseen]) @ np.array(list(unseen.values()))
+    assert sums[0] > sums[1] + spelled
 
 
 def test_language_model_reads_texts_in_order(docs):
