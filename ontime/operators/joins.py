@@ -29,7 +29,7 @@ STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "none")
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes and column
     widths, the figure Spark's own broadcast decision uses), or None if it has none."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size if size < UNKNOWN_BYTES else None
 
 
