@@ -49,6 +49,24 @@ FLIGHT_COLUMNS: list[tuple[str, T.DataType]] = [
 
 FLIGHT_COLUMN_NAMES: list[str] = [name for name, _ in FLIGHT_COLUMNS]
 
+# What the form on which monthly files are ordered calls the columns, in the
+# same order.
+DOWNLOAD_NAMES: dict[str, str] = dict(
+    zip(
+        """
+        Year Quarter Month DayofMonth DayOfWeek FlightDate
+        Reporting_Airline Tail_Number Flight_Number_Reporting_Airline
+        OriginAirportID OriginAirportSeqID OriginCityMarketID Origin OriginCityName OriginStateName
+        DestAirportID DestAirportSeqID DestCityMarketID Dest DestCityName DestStateName
+        DepDelay DepDelayMinutes DepDel15 ArrDelay ArrDelayMinutes ArrDel15
+        Cancelled CancellationCode Diverted AirTime Distance DistanceGroup
+        CarrierDelay WeatherDelay NASDelay SecurityDelay LateAircraftDelay
+        """.split(),
+        FLIGHT_COLUMN_NAMES,
+        strict=True,
+    )
+)
+
 FLIGHT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FLIGHT_COLUMNS])
 
 # Key/value text names a column by its upper-case name; the last column
