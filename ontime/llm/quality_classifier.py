@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontime.workspace import checkpoint_root
+
 PIECE = 2_048  # bytes compressed at a time, so that long texts weigh like short ones
 DICTIONARY = 65_536
 LEVEL = 3
@@ -53,22 +55,44 @@ def calibrate(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[floa
     return float(w[0]), float(w[1])
 
 
-def fit(labelled: DataFrame, sample: int = 2_000, longest: int = 20_000) -> Callable[[Column], Column]:
+def sampled(docs: DataFrame, labels: DataFrame, sample: int, longest: int) -> tuple[dict[int, int], dict[int, list[bytes]]]:
+    """How many texts have each label, and up to ``sample`` texts of each:
+    those with the lowest hash of the doc_id among texts of up to ``longest``
+    characters.  Only these texts are fetched; all else is done on ids."""
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
+    known = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    sizes = docs.where("text is not null").select("doc_id", (F.length("text") <= longest).alias("usable"))
+    rows = sizes.join(known, "doc_id").withColumn("place", F.xxhash64("doc_id")).checkpoint()
+    counts = {r.label: r for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("all"), F.count_if("usable").alias("usable")).collect()}
+    chosen = None
+    for label in (0, 1):
+        ids = rows.where((F.col("label") == label) & F.col("usable"))
+        if label in counts and counts[label].usable > 4 * sample:
+            # About twice as many as needed, so that few rows are sorted.
+            ids = ids.where(F.col("place") < int(2**65 * sample / counts[label].usable) - 2**63)
+        ids = ids.select("doc_id", "label", "place").distinct().orderBy("place", "doc_id").limit(sample)
+        chosen = ids if chosen is None else chosen.union(ids)
+    # At most 2 * sample ids.
+    fetched = docs.where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+    fetched = fetched.groupBy("label", "place", "doc_id").agg(F.min("text").alias("text")).collect()
+    texts = {label: [r.text.encode() for r in sorted(fetched, key=lambda r: (r.place, r.doc_id)) if r.label == label] for label in (0, 1)}
+    return {label: r["all"] for label, r in counts.items()}, texts
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 2_000, longest: int = 20_000) -> Callable[[Column], Column]:
     """A function from a text column to the chance (0 to 1) of label 1.
 
-    ``labelled`` has doc_id, text and label.  The fit uses at most ``sample``
-    rows of each label, those with the lowest hash of the doc_id among texts of
-    up to ``longest`` characters; every other one of them trains the
-    dictionary, the rest calibrate the score, weighted by how frequent the
-    labels are among all rows.  Null texts and labels take no part.  With one
-    label only, the score is that label; with none it is 0.5.
+    ``docs`` has doc_id and text, ``labels`` doc_id and label.  The fit uses
+    the texts that :func:`sampled` chooses, at most ``sample`` of each label;
+    every other one of them trains the dictionary, the rest calibrate the
+    score, weighted by how frequent the labels are among all texts.  Null texts
+    and labels take no part, and rows that repeat a doc_id count for the
+    frequency but are learned from once.  With one label only, the score is
+    that label; with none it is 0.5.  Null and empty texts score what the curve
+    gives for no difference, and long ones are read in pieces of ``PIECE`` bytes.
     """
-    usable = labelled.where("text is not null and label is not null")
-    frequent = {r["label"]: r["count"] for r in usable.groupBy(F.col("label").cast("int").alias("label")).count().collect()}
-    texts = {}
-    for label in (0, 1):
-        rows = usable.where((F.col("label") == label) & (F.length("text") <= longest)).select("doc_id", "text")
-        texts[label] = [r["text"].encode() for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).collect()]
+    frequent, texts = sampled(docs, labels, sample, longest)
     if min(map(len, texts.values())) < 2:
         constant = frequent.get(1, 0) / sum(frequent.values()) if frequent else 0.5
         return lambda text: F.lit(float(constant))

@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    score = quality_classifier.fit(docs.where(~held_out).join(labels, "doc_id"))
+    score = quality_classifier.fit(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -3,6 +3,7 @@ back by byte range."""
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 import zlib
@@ -22,6 +23,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+TASK_BYTES = 4 << 20  # compressed
 SALTS = 16
 
 
@@ -90,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, date:
         .where("n > 1")
         .drop("n")
     )
-    planned = spread_join(rows, first, "digest").select(
+    # Digests that repeat grow with the pages, so they are never broadcast.
+    planned = spread_join(rows, first.hint("merge"), "digest").select(
         "page_id", "url", "digest", "payload", F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to")
     )
 
@@ -157,7 +160,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(records, schema=RECORD_ARROW)
 
     chosen = index.select("file", "offset", "length")
-    return chosen.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
+    tasks = math.ceil((chosen.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES) + 1
+    return chosen.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
 
 
 def archive_folder(pages: DataFrame) -> str:
@@ -169,17 +173,18 @@ def archive_folder(pages: DataFrame) -> str:
 
 def resolved(records: DataFrame) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to), a
-    revisit with the size and digest of the payload that it refers to."""
-    own = records.select(
-        "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest")
-    )
-    meant = own.where("record_type = 'response' and page_id is not null").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max_by("own_bytes", "own_bytes").alias("their_bytes"), F.max_by("own_digest", "own_bytes").alias("their_digest")
-    )
-    return spread_join(own, meant, "refers_to").select(
-        "page_id",
-        F.coalesce("their_bytes", "own_bytes").alias("payload_bytes"),
-        F.coalesce("their_digest", "own_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    revisit with the size and digest of the payload that it refers to.
+
+    The records are read once, and only revisits look for their response."""
+    path = new_folder(records.sparkSession, "record-digests")
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    records.select("page_id", size, F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to").write.parquet(path)
+    own = records.sparkSession.read.parquet(path)
+    revisits = own.where("refers_to is not null").drop("payload_bytes", "payload_digest")
+    meant = own.where("record_type = 'response' and page_id is not null").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    # Of rows that repeat a page_id the largest payload is the one meant.
+    meant = meant.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi").groupBy("refers_to").agg(
+        F.max(F.struct("payload_bytes", "payload_digest")).alias("theirs")
     )
+    found = spread_join(revisits, meant, "refers_to").select("page_id", "theirs.*", "record_type", "refers_to")
+    return own.where("refers_to is null").unionByName(found)

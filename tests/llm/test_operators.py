@@ -269,12 +269,14 @@ def test_classifier_ranks_held_out_texts(spark):
     good, bad = [f"plain{i} word" for i in range(50)], [f"BUY{i}!! NOW$$" for i in range(50)]
     rows = [(i, " ".join(rnd.choice(good if i % 3 else bad, 80)), int(i % 3 > 0)) for i in range(400)]
     table = spark.createDataFrame([*rows, (-1, None, 1), (-2, "", None)], "doc_id long, text string, label int")
-    score = quality_classifier.fit(table.where("doc_id < 300"))
+    score = quality_classifier.fit(table.where("doc_id < 300"), table)
     scored = table.withColumn("score", score(F.col("text"))).collect()
     held = [r for r in scored if r.doc_id >= 300]
     assert min(r.score for r in held if r.label) > max(r.score for r in held if not r.label)
     assert all(0 <= r.score <= 1 for r in scored)
-    assert spark.range(1).select(quality_classifier.fit(table.limit(0))(F.lit("x"))).first()[0] == 0.5
+    frequent, texts = quality_classifier.sampled(table.union(table), table, sample=20, longest=10_000)
+    assert frequent == {0: 268, 1: 532} and [len(set(t)) for t in texts.values()] == [len(t) for t in texts.values()] == [20, 20]
+    assert spark.range(1).select(quality_classifier.fit(table.limit(0), table)(F.lit("x"))).first()[0] == 0.5
 
 
 def test_search_equals_all_products(spark):
