@@ -22,7 +22,7 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier thinks are bad."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    score = quality_classifier.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = quality_classifier.fit(docs, labels)
     return docs.withColumn("score_", score(F.col("text"))).where("score_ >= 0.3").select(*docs.columns)
 
 
