@@ -63,15 +63,16 @@ def sampled(docs: DataFrame, labels: DataFrame, sample: int, longest: int) -> tu
     docs = docs.select("doc_id", "text")
     known = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     sizes = docs.where("text is not null").select("doc_id", (F.length("text") <= longest).alias("usable"))
-    rows = sizes.join(known, "doc_id").withColumn("place", F.xxhash64("doc_id")).checkpoint()
-    counts = {r.label: r for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("all"), F.count_if("usable").alias("usable")).collect()}
+    ids = sizes.join(known, "doc_id").groupBy("doc_id", "label").agg(F.count(F.lit(1)).alias("times"), F.max("usable").alias("usable"))
+    rows = ids.withColumn("place", F.xxhash64("doc_id")).checkpoint()
+    counts = {r.label: r for r in rows.groupBy("label").agg(F.sum("times").alias("all"), F.count_if("usable").alias("usable")).collect()}
     chosen = None
     for label in (0, 1):
         ids = rows.where((F.col("label") == label) & F.col("usable"))
         if label in counts and counts[label].usable > 4 * sample:
             # About twice as many as needed, so that few rows are sorted.
             ids = ids.where(F.col("place") < int(2**65 * sample / counts[label].usable) - 2**63)
-        ids = ids.select("doc_id", "label", "place").distinct().orderBy("place", "doc_id").limit(sample)
+        ids = ids.select("doc_id", "label", "place").orderBy("place", "doc_id").limit(sample)
         chosen = ids if chosen is None else chosen.union(ids)
     # At most 2 * sample ids.
     fetched = docs.where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
