@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ontime.functions.dates import year_month_label
 from ontime.functions.numeric import safe_ratio
-from ontime.operators.joins import join_on_keys
 
 
 def filter_route(df: DataFrame, carrier: str, origin: int, dest: int) -> DataFrame:
@@ -45,20 +44,14 @@ def normalize(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     """Add ``<c>_norm`` = (c - min) / (max - min) for each column, with the
     bounds taken per ``by`` group (globally when empty).  A constant series
     gives NULL instead of dividing by zero."""
-    by = list(by)
-    aggs = []
-    for c in columns:
-        aggs += [F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}")]
+    bounds = {f"__{side}_{c}": f(c) for c in columns for side, f in (("min", F.min), ("max", F.max))}
     if by:
-        bounds = df.groupBy(*by).agg(*aggs)
-        out = join_on_keys(df, bounds, by, how="left", null_safe=True)
+        out = df.withColumns({name: value.over(Window.partitionBy(*by)) for name, value in bounds.items()})
     else:
-        bounds = df.agg(*aggs)
-        out = df.crossJoin(F.broadcast(bounds))  # one row of bounds
-    for c in columns:
-        lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
-        out = out.withColumn(f"{c}_norm", safe_ratio(F.col(c) - lo, hi - lo))
-    return out.drop(*[f"__min_{c}" for c in columns], *[f"__max_{c}" for c in columns])
+        # One row of bounds.
+        out = df.crossJoin(F.broadcast(df.agg(*[value.alias(name) for name, value in bounds.items()])))
+    scaled = {f"{c}_norm": safe_ratio(F.col(c) - F.col(f"__min_{c}"), F.col(f"__max_{c}") - F.col(f"__min_{c}")) for c in columns}
+    return out.withColumns(scaled).drop(*bounds)
 
 
 def trend(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -108,12 +108,12 @@ def _store_records(lines: DataFrame, batch_id: int, table: str) -> None:
         lines = lines.unionByName(spark.read.parquet(f"{before}/lines"))
         had = spark.read.parquet(f"{before}/files")
     lines = _persisted(lines)
-    records = kvtext.assemble_records(lines)
+    records = kvtext.typed_records(lines)
     if had is not None:
         number = F.col("record_no") + F.coalesce("records", F.lit(0))
-        records = records.join(had, "source_file", "left").withColumn("record_no", number)
+        records = records.join(had, "source_file", "left").withColumn("record_no", number).drop("records")
     records = _persisted(records)
-    kvtext.bind_by_position(records).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    records.drop("first_line_no", "last_line_no").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     ends = records.groupBy("source_file").agg(F.max("record_no").alias("records"), F.max("last_line_no").alias("end"))
     still_open = lines.join(ends, "source_file", "left").where("end is null or line_no > end")
     still_open.select(*lines.columns).write.mode("overwrite").parquet(f"{after}/lines")
