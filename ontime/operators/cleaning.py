@@ -160,11 +160,41 @@ def flight_rejects(flights: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def _airport(end: str) -> Column:
+    """An airport id is its version id without the last two digits."""
+    return F.floor(F.col(f"{end}_airport_seq_id") / 100).cast("int")
+
+
+def repaired_rejects(flights: DataFrame) -> DataFrame:
+    """Every row that cleaning drops, with a missing year, date or airport
+    rebuilt from the row's other columns.
+
+    Returns the cleaned columns, ``repaired`` (the names of the rebuilt ones)
+    and ``stored`` (the row as it came).  What can't be rebuilt is NULL; a row
+    that has year, date and both airports now is rescued.
+    """
+    rows = flights.withColumn("stored", F.struct(*flights.columns)).withColumn("parsed", parse_flight_date("fl_date"))
+    old = {"year": F.col("year"), "fl_date": F.col("parsed"), **{c: F.col(c) for c in ("origin_airport_id", "dest_airport_id")}}
+    calendar = F.expr("try_cast(format_string('%04d-%02d-%02d', year, month, day_of_month) as date)")
+    new = {"year": F.year("parsed"), "fl_date": calendar, "origin_airport_id": _airport("origin"), "dest_airport_id": _airport("dest")}
+    complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in old.values()])
+    rebuilt = F.array_compact(F.array(*[F.when(old[c].isNull() & new[c].isNotNull(), c) for c in old]))
+    values = {c: F.coalesce(old[c], new[c]).alias(c) if c in old else F.col(c) for c in CLEAN_COLUMNS}
+    repaired = rows.where(~complete).select(*values.values(), rebuilt.alias("repaired"), "stored")
+    return fill_defaults(repaired, {"arr_delay_new": 0.0})
+
+
+def rescued(repaired: DataFrame) -> Column:
+    """Whether a row of :func:`repaired_rejects` can be reported now."""
+    return reduce(lambda a, b: a & b, [repaired[c].isNotNull() for c in REQUIRED_COLUMNS])
+
+
 # Row-by-row user functions of the slow baseline.  They are built inside
 # the factories so that they are shipped to the Python workers by value and
 # need no installed package there; building them lazily also means that
 # importing this module starts no Python worker.
 
+
 def _replace_null_udf():
     def replace_null(value, default):
         return default if value is None else value

@@ -428,3 +428,28 @@ def network_month_summary(valid: DataFrame) -> DataFrame:
     return join_on_keys(summary, airports, ["year", "month"], how="left", null_safe=True).select(
         "year", "month", "flights", "carriers", "routes", "airports", "cancel_rate", "divert_rate", "late_share"
     )
+
+
+def service_periods(clean: DataFrame) -> DataFrame:
+    """When each carrier served each directed route: one row per unbroken run
+    of calendar months with operated flights.
+
+    ``months_suspended`` counts the months since the route's previous period
+    and ``ongoing`` marks periods that last to the latest month of all.  Months
+    follow from the flight date, whatever year and month are stored.
+    """
+    route = ["op_unique_carrier", "origin_airport_id", "dest_airport_id"]
+    served = clean.where("cancelled = 0 and op_unique_carrier is not null")
+    # One row per route and month, so the windows are as long as the calendar.
+    months = served.groupBy(*route, F.trunc("fl_date", "MM").alias("month")).agg(F.count(F.lit(1)).alias("flights"))
+    number = F.year("month") * 12 + F.month("month")
+    by_month = Window.partitionBy(*route).orderBy("month")
+    runs = months.withColumn("number", number).withColumn("run", F.col("number") - F.row_number().over(by_month))
+    periods = runs.groupBy(*route, "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.sum("flights").alias("flights"), F.min("number").alias("first"), F.max("number").alias("last")
+    )
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy(*route).orderBy("first")) - 1
+    latest = months.agg(F.max("month").alias("latest"))
+    return periods.withColumn("months_suspended", pause.cast("int")).crossJoin(F.broadcast(latest)).select(
+        *route, "first_month", "last_month", "flights", "months_suspended", (F.col("last_month") == F.col("latest")).alias("ongoing")
+    )

@@ -167,3 +167,34 @@ def late_arrival_chance(legs: DataFrame) -> DataFrame:
     fitted = Pipeline(stages=[hasher, model]).fit(known.where(F.col("day") < held_out[0]))
     scored = fitted.transform(known.where(F.col("day") >= held_out[0]))
     return scored.select("leg_id", "late", vector_to_array("probability")[1].alias("p_late"))
+
+
+def stands_needed(legs: DataFrame, airports: DataFrame) -> DataFrame:
+    """The most aircraft that stand at each airport at once, per calendar day.
+
+    An aircraft stands from its actual arrival to its actual departure from the
+    same airport, overnight too.  ``peak_at`` is the earliest moment of the
+    day's peak.  One that leaves as another arrives frees its stand for it.
+    """
+    flown = legs.where("not cancelled and tail_num is not null")
+    by_tail = Window.partitionBy("tail_num").orderBy("sched_dep", "leg_id")
+    following = F.lead(F.struct("origin_airport_id", F.expr("timestampadd(MINUTE, dep_delay, sched_dep)").alias("leaves"))).over(by_tail)
+    stays = flown.select(
+        F.col("dest_airport_id").alias("airport_id"), F.expr("timestampadd(MINUTE, arr_delay, sched_arr)").alias("comes"), following.alias("next")
+    ).where("next.origin_airport_id = airport_id and next.leaves > comes")
+    # A stay that ends at midnight doesn't touch the day after.
+    days = F.expr("explode(sequence(cast(comes as date), cast(next.leaves - interval 1 microsecond as date)))")
+    touched = stays.select("airport_id", "comes", "next.leaves", days.alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    moves = F.array(
+        F.struct(F.greatest("comes", midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("leaves").alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = touched.select("airport_id", "day", F.inline(moves)).where(F.col("at").cast("date") == F.col("day"))
+    # One row per moment, so a window orders a day's moments at one airport.
+    moments = changes.groupBy("airport_id", "day", "at").agg(F.sum("change").alias("change"))
+    standing = F.sum("change").over(Window.partitionBy("airport_id", "day").orderBy("at"))
+    peaks = moments.withColumn("standing", standing).groupBy("airport_id", "day").agg(
+        F.max("standing").alias("peak"), F.min_by("at", F.struct(-F.col("standing"), "at")).alias("peak_at")
+    )
+    return lookup(peaks, airports, "airport_id", "airport")

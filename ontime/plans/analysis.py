@@ -202,3 +202,19 @@ def delay_regression_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame
 def network_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide monthly volume and punctuality figures."""
     return delays.network_month_summary(_valid(spark, data_dir))
+
+
+def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When carriers opened, suspended, resumed and dropped their routes."""
+    return delays.service_periods(cleaning.clean_flights(inputs.flights(spark, data_dir)))
+
+
+def rescued_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected flights that can be reported once their gaps are filled; the
+    others stay in a quarantine table as they came."""
+    folder = new_folder(spark, "rejects")
+    repaired = cleaning.repaired_rejects(inputs.flights(spark, data_dir))
+    repaired.withColumn("rescued", cleaning.rescued(repaired)).write.partitionBy("rescued").parquet(f"{folder}/repaired")
+    rows = spark.read.parquet(f"{folder}/repaired")
+    rows.where("not rescued").select("stored.*").write.parquet(f"{folder}/quarantine")
+    return rows.where("rescued").drop("rescued", "stored")

@@ -23,6 +23,11 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.missed_connections(inputs.table(spark, data_dir, "flight_legs"), inputs.airports(spark, data_dir))
 
 
+def stands_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stands each airport needs, by the peak of every day."""
+    return legs.stands_needed(inputs.table(spark, data_dir, "flight_legs"), inputs.airports(spark, data_dir))
+
+
 def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a leg arrives late, as the timetable alone tells it."""
     return legs.late_arrival_chance(inputs.table(spark, data_dir, "flight_legs"))
