@@ -214,7 +214,7 @@ def rescued_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     others stay in a quarantine table as they came."""
     folder = new_folder(spark, "rejects")
     repaired = cleaning.repaired_rejects(inputs.flights(spark, data_dir))
-    repaired.withColumn("rescued", cleaning.rescued(repaired)).write.partitionBy("rescued").parquet(f"{folder}/repaired")
+    repaired.withColumn("rescued", cleaning.rescued(repaired)).write.parquet(f"{folder}/repaired")
     rows = spark.read.parquet(f"{folder}/repaired")
     rows.where("not rescued").select("stored.*").write.parquet(f"{folder}/quarantine")
     return rows.where("rescued").drop("rescued", "stored")
