@@ -17,6 +17,7 @@ from ontime.workspace import checkpoint_root
 
 SIDE = 8  # hashes in each of the two collections
 DEPTH = 3  # minhashes in a hash
+SMALL = 32  # nodes with one key that may all meet each other
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,12 +111,6 @@ def alike(percent: int) -> Column:
     return reach("a", "b")
 
 
-def apart(rows: DataFrame, *more: Column) -> DataFrame:
-    """The keys whose nodes lie in more than one component."""
-    several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *more)
-    return several.where("low < high").drop("low", "high")
-
-
 def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """(src, dst, m, n): pairs of ``sets`` (node, shingles, component) in
     different components that may share ``percent`` of their union.
@@ -161,10 +156,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     their full sets.  A pair at the threshold shares no key with a chance of
     0.6%, one at 90% similarity with less than one in 10,000.
 
-    A bucket isn't expanded into pairs.  Twice, one of its nodes meets the
-    others that no links connect to it yet: first any node, then the one with
-    most links so far.  What is still apart in a bucket then is compared only
-    where :func:`prefix_pairs` can't rule a link out.
+    First each node meets two hubs among all that share a key with it: the one
+    that shares most keys with most nodes, as the original of many edited copies
+    does, and the one with the highest hash.  This joins groups of copies of any
+    size.  Then nodes that share a key but no component yet meet each other, in
+    buckets of up to ``SMALL`` nodes.  In larger ones that are still apart, only
+    those meet where :func:`prefix_pairs` can't rule a link out.
 
     A text without words (null, empty) is linked with nothing.  Rows with one
     doc_id count as one document; rows without a doc_id are kept and have no
@@ -179,7 +176,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = F.expr("flatten(transform(left, (a, i) -> transform(right, (b, j) -> xxhash64(i, j, a, b))))")
     tables = nodes.select("node", "n_shingles", F.explode(keys).alias("key"))
     shared = tables.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    open_ = tables.join(shared, "key", "left_semi").withColumn("component", F.col("node")).checkpoint()
+    open_ = tables.join(shared, "key").checkpoint()
     involved = open_.select("node").distinct()
     texts = docs.select(docs["doc_id"].cast("long").alias("node"), docs["text"]).join(involved, "node")
     sets = shingle_sets(texts, width).checkpoint()
@@ -190,22 +187,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         left, right = sets.toDF("src", "a"), sets.toDF("dst", "b")
         return close.join(left, "src").join(right, "dst").where(alike(percent)).select("src", "dst")
 
-    links = None
-    for degree in (F.lit(0), F.col("links")):
-        hub = F.max(F.struct(degree.alias("links"), F.xxhash64("node").alias("h"), "node", "n_shingles", "component"))
-        buckets = apart(open_, hub.alias("hub"))
-        pairs = open_.join(buckets, "key").where("component != hub.component").select(
-            F.col("node").alias("src"), F.col("hub.node").alias("dst"), F.col("n_shingles").alias("m"), F.col("hub.n_shingles").alias("n")
-        )
-        found = linked(pairs)
-        links = (found if links is None else links.union(found)).checkpoint()
-        components = connected_components(links)
-        degrees = links.select("src").union(links.select("dst")).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("links"))
-        open_ = open_.select("key", "node", "n_shingles").join(components, "node", "left").join(degrees, "node", "left").select(
-            "key", "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")
-        ).checkpoint()
-    left = open_.join(apart(open_), "key", "left_semi").select("node", "component").distinct()
-    links = links.union(linked(prefix_pairs(sets.join(left, "node"), percent))).checkpoint()
+    def placed(components: DataFrame) -> DataFrame:
+        """The rows of buckets that lie in several components."""
+        rows = open_.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+        return rows.join(spread.where("low < high").drop("low", "high"), "key")
+
+    popular = open_.groupBy("node").agg(F.sum("n").alias("popularity"))
+    this = lambda *order: F.max(F.struct(*order, F.xxhash64("node").alias("hash"), "node", "n_shingles"))
+    hubs = open_.join(popular, "node").groupBy("key").agg(this("popularity").alias("popular"), this().alias("random"))
+    met = open_.join(hubs, "key").groupBy("node", "n_shingles").agg(F.max("popular").alias("popular"), F.max("random").alias("random"))
+    hub = F.explode(F.array(*[F.struct(f"{c}.node", f"{c}.n_shingles") for c in ("popular", "random")]))
+    stars = met.select(F.col("node").alias("src"), F.col("n_shingles").alias("m"), hub.alias("hub"))
+    links = linked(stars.select("src", F.col("hub.node").alias("dst"), "m", F.col("hub.n_shingles").alias("n")).where("src != dst")).checkpoint()
+    apart = placed(connected_components(links)).checkpoint()
+    small = apart.where(F.col("size") <= SMALL)
+    left = small.select("key", F.col("node").alias("src"), F.col("n_shingles").alias("m"), F.col("component").alias("one"))
+    right = small.select("key", F.col("node").alias("dst"), F.col("n_shingles").alias("n"), F.col("component").alias("other"))
+    links = links.union(linked(left.join(right, "key").where("one < other").select("src", "dst", "m", "n")))
+    large = apart.where(F.col("size") > SMALL).select("node", "component").distinct()
+    if not large.isEmpty():
+        links = links.union(linked(prefix_pairs(sets.join(large, "node"), percent)))
+    links = links.checkpoint()
     same = nodes.select("content", "node").join(connected_components(links), "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(same, "content", "left").select(
