@@ -58,11 +58,18 @@ def test_long_runs():
 
 # Chat turns made up for this test.
 TURNS = [
-    (1, 0, "system", "Be brief."), (1, 1, "user", "Why?"), (1, 2, "assistant", "Because."),
-    (2, 0, "user", "One."), (2, 0, "user", "One."), (2, 3, "user", "Two"), (2, 4, "assistant", " \n"),
-    (3, None, None, "Who?"), (3, 7, "assistant", "Me! \t"), (3, 9, "tool", None),
+    (1, 0, "system", "Be brief."),
+    (1, 1, "user", "Why?"),
+    (1, 2, "assistant", "Because."),
+    (2, 0, "user", "One."),
+    (2, 0, "user", "One."),
+    (2, 3, "user", "Two"),
+    (2, 4, "assistant", " \n"),
+    (3, None, None, "Who?"),
+    (3, 7, "assistant", "Me! \t"),
+    (3, 9, "tool", None),
     (None, 1, "assistant", "Hello."),
-]
+]
 
 
 def test_conversations(spark):
