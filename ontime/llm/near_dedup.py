@@ -17,7 +17,6 @@ from ontime.workspace import checkpoint_root
 
 SIDE = 8  # hashes in each of the two collections
 DEPTH = 3  # minhashes in a hash
-SMALL = 32  # nodes with one key that may all meet each other
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,7 +116,9 @@ def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
     Two such sets have one of their rarest shingles in common, if each gives
     as many of them as it may lack, and one more.  Shingles that one set alone
-    has count among the rarest but lead to no pair.
+    has count among the rarest but lead to no pair.  The rarest shingle that
+    both have must leave enough others after it in either set; so an edited
+    copy with too many shingles of its own meets none of the other copies.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +139,14 @@ def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     # need to meet the others.
     sizes = prefix.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    few = prefix.join(largest, "shingle").where("component != largest.component").select("shingle", F.col("node").alias("src"), "component", F.col("n").alias("m"))
-    all_ = prefix.select("shingle", F.col("node").alias("dst"), F.col("component").alias("other"), "n")
-    return few.join(all_, "shingle").where("component != other").select("src", "dst", "m", "n")
+    few = prefix.join(largest, "shingle").where("component != largest.component").select(
+        "shingle", F.col("node").alias("src"), "component", F.col("n").alias("m"), (F.col("n") - F.col("place") + 1).alias("rest")
+    )
+    all_ = prefix.select(
+        "shingle", F.col("node").alias("dst"), F.col("component").alias("other"), "n", (F.col("n") - F.col("place") + 1).alias("remaining")
+    )
+    enough = f"{100 + percent} * least(rest, remaining) >= {percent} * (m + n)"
+    return few.join(all_, "shingle").where("component != other").where(enough).select("src", "dst", "m", "n")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -159,9 +165,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     First each node meets two hubs among all that share a key with it: the one
     that shares most keys with most nodes, as the original of many edited copies
     does, and the one with the highest hash.  This joins groups of copies of any
-    size.  Then nodes that share a key but no component yet meet each other, in
-    buckets of up to ``SMALL`` nodes.  In larger ones that are still apart, only
-    those meet where :func:`prefix_pairs` can't rule a link out.
+    size.  Of the nodes that share a key but no component yet, those meet where
+    :func:`prefix_pairs` can't rule a link out.
 
     A text without words (null, empty) is linked with nothing.  Rows with one
     doc_id count as one document; rows without a doc_id are kept and have no
@@ -187,11 +192,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         left, right = sets.toDF("src", "a"), sets.toDF("dst", "b")
         return close.join(left, "src").join(right, "dst").where(alike(percent)).select("src", "dst")
 
-    def placed(components: DataFrame) -> DataFrame:
-        """The rows of buckets that lie in several components."""
-        rows = open_.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-        return rows.join(spread.where("low < high").drop("low", "high"), "key")
+    def apart(components: DataFrame) -> DataFrame:
+        """(node, component) of the nodes that share a key with another component."""
+        rows = open_.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return rows.join(spread, "key", "left_semi").select("node", "component").distinct()
 
     popular = open_.groupBy("node").agg(F.sum("n").alias("popularity"))
     this = lambda *order: F.max(F.struct(*order, F.xxhash64("node").alias("hash"), "node", "n_shingles"))
@@ -200,14 +205,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hub = F.explode(F.array(*[F.struct(f"{c}.node", f"{c}.n_shingles") for c in ("popular", "random")]))
     stars = met.select(F.col("node").alias("src"), F.col("n_shingles").alias("m"), hub.alias("hub"))
     links = linked(stars.select("src", F.col("hub.node").alias("dst"), "m", F.col("hub.n_shingles").alias("n")).where("src != dst")).checkpoint()
-    apart = placed(connected_components(links)).checkpoint()
-    small = apart.where(F.col("size") <= SMALL)
-    left = small.select("key", F.col("node").alias("src"), F.col("n_shingles").alias("m"), F.col("component").alias("one"))
-    right = small.select("key", F.col("node").alias("dst"), F.col("n_shingles").alias("n"), F.col("component").alias("other"))
-    links = links.union(linked(left.join(right, "key").where("one < other").select("src", "dst", "m", "n")))
-    large = apart.where(F.col("size") > SMALL).select("node", "component").distinct()
-    if not large.isEmpty():
-        links = links.union(linked(prefix_pairs(sets.join(large, "node"), percent)))
+    rest = sets.join(apart(connected_components(links)), "node")
+    links = links.union(linked(prefix_pairs(rest, percent)))
     links = links.checkpoint()
     same = nodes.select("content", "node").join(connected_components(links), "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "doc_id")).otherwise(F.col("doc_id"))
