@@ -110,43 +110,55 @@ def alike(percent: int) -> Column:
     return reach("a", "b")
 
 
-def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """(src, dst, m, n): pairs of ``sets`` (node, shingles, component) in
-    different components that may share ``percent`` of their union.
-
-    Two such sets have one of their rarest shingles in common, if each gives
-    as many of them as it may lack, and one more.  Shingles that one set alone
-    has count among the rarest but lead to no pair.  The rarest shingle that
-    both have must leave enough others after it in either set; so an edited
-    copy with too many shingles of its own meets none of the other copies.
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, n, rest): the rarest shingles of each of ``sets``
+    (node, shingles), with the number of its shingles from there on.
+
+    Two sets that share ``percent`` of their union have one of these in common,
+    if each gives as many as it may lack, and one more.  Shingles that one set
+    alone has count among the rarest but are left out.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, packed, component in zip(*(batch.column(c) for c in ("node", "shingles", "component"))):
+            for node, packed in zip(batch.column("node"), batch.column("shingles")):
                 found = np.frombuffer(packed.as_buffer(), np.int64)
                 same = lambda x: pa.array(np.full(len(found), x, np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [same(node.as_py()), same(component.as_py()), same(len(found)), pa.array(found)], ["node", "component", "n", "shingle"]
-                )
+                yield pa.RecordBatch.from_arrays([same(node.as_py()), same(len(found)), pa.array(found)], ["node", "n", "shingle"])
 
-    spelled = sets.select("node", "shingles", "component").mapInArrow(spell, "node long, component long, n long, shingle long")
+    spelled = sets.select("node", "shingles").mapInArrow(spell, "node long, n long, shingle long")
     common = spelled.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     by_node = Window.partitionBy("node")
-    place = F.row_number().over(by_node.orderBy("texts", "shingle")) + F.col("n") - F.count(F.lit(1)).over(by_node)
-    prefix = spelled.join(common, "shingle").withColumn("place", place).where(f"place <= n - ceil(n * {percent} / 100) + 1").checkpoint()
-    # Of the texts with one shingle only those outside its largest component
-    # need to meet the others.
-    sizes = prefix.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    few = prefix.join(largest, "shingle").where("component != largest.component").select(
-        "shingle", F.col("node").alias("src"), "component", F.col("n").alias("m"), (F.col("n") - F.col("place") + 1).alias("rest")
-    )
-    all_ = prefix.select(
-        "shingle", F.col("node").alias("dst"), F.col("component").alias("other"), "n", (F.col("n") - F.col("place") + 1).alias("remaining")
+    rest = F.count(F.lit(1)).over(by_node) - F.row_number().over(by_node.orderBy("texts", "shingle")) + 1
+    return spelled.join(common, "shingle").withColumn("rest", rest).where(f"rest >= ceil(n * {percent} / 100)").select("shingle", "node", "n", "rest")
+
+
+def meetings(rare: DataFrame, components: DataFrame, percent: int, everyone: bool) -> DataFrame:
+    """(src, dst, m, n): pairs of nodes of different components that may share
+    ``percent`` of their union, judged by :func:`rare_shingles`.
+
+    The first rare shingle that both have must leave enough others after it in
+    either set, so an edited copy with too many shingles of its own meets none
+    of the other copies.  Of the nodes with one shingle only those outside its
+    largest component need to meet the others: all of them, or only the two of
+    the largest component that have most shingles left and the highest hash.
+    """
+    rows = rare.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = rows.groupBy("shingle", "component").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.max(F.struct("rest", F.xxhash64("node", "shingle").alias("hash"), "node", "n")).alias("fullest"),
+        F.max(F.struct(F.xxhash64("node", "shingle").alias("hash"), "node", "n", "rest")).alias("random"),
     )
-    enough = f"{100 + percent} * least(rest, remaining) >= {percent} * (m + n)"
-    return few.join(all_, "shingle").where("component != other").where(enough).select("src", "dst", "m", "n")
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component", "fullest", "random")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    largest = largest.where("parts > 1").select("shingle", "largest.*")
+    few = rows.join(largest.select("shingle", F.col("component").alias("main")), "shingle").where("component != main")
+    few = few.select("shingle", F.col("node").alias("src"), "component", F.col("n").alias("m"), F.col("rest").alias("left"))
+    if not everyone:
+        both = F.explode(F.array(*[F.struct(f"{c}.node", f"{c}.n", f"{c}.rest") for c in ("fullest", "random")]))
+        rows = largest.select("shingle", "component", both.alias("one")).select("shingle", "component", "one.*")
+    others = rows.select("shingle", F.col("node").alias("dst"), F.col("component").alias("other"), "n", "rest")
+    enough = f"{100 + percent} * least(left, rest) >= {percent} * (m + n)"
+    return few.join(others, "shingle").where("component != other").where(enough).select("src", "dst", "m", "n")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,8 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     First each node meets two hubs among all that share a key with it: the one
     that shares most keys with most nodes, as the original of many edited copies
     does, and the one with the highest hash.  This joins groups of copies of any
-    size.  Of the nodes that share a key but no component yet, those meet where
-    :func:`prefix_pairs` can't rule a link out.
+    size.  Of the nodes that share a key but no component yet, all those meet
+    whose rare shingles can't rule a link out (:func:`meetings`), after some
+    of them have met in the same way to join most of what belongs together.
 
     A text without words (null, empty) is linked with nothing.  Rows with one
     doc_id count as one document; rows without a doc_id are kept and have no
@@ -193,10 +206,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return close.join(left, "src").join(right, "dst").where(alike(percent)).select("src", "dst")
 
     def apart(components: DataFrame) -> DataFrame:
-        """(node, component) of the nodes that share a key with another component."""
+        """The nodes that share a key with a node of another component."""
         rows = open_.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        return rows.join(spread, "key", "left_semi").select("node", "component").distinct()
+        return rows.join(spread, "key", "left_semi").select("node").distinct()
 
     popular = open_.groupBy("node").agg(F.sum("n").alias("popularity"))
     this = lambda *order: F.max(F.struct(*order, F.xxhash64("node").alias("hash"), "node", "n_shingles"))
@@ -205,10 +218,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hub = F.explode(F.array(*[F.struct(f"{c}.node", f"{c}.n_shingles") for c in ("popular", "random")]))
     stars = met.select(F.col("node").alias("src"), F.col("n_shingles").alias("m"), hub.alias("hub"))
     links = linked(stars.select("src", F.col("hub.node").alias("dst"), "m", F.col("hub.n_shingles").alias("n")).where("src != dst")).checkpoint()
-    rest = sets.join(apart(connected_components(links)), "node")
-    links = links.union(linked(prefix_pairs(rest, percent)))
-    links = links.checkpoint()
-    same = nodes.select("content", "node").join(connected_components(links), "node", "left")
+    components = connected_components(links)
+    rare = rare_shingles(sets.join(apart(components), "node", "left_semi"), percent).checkpoint()
+    for everyone in (False, True):
+        found = linked(meetings(rare, components, percent, everyone)).checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+    same = nodes.select("content", "node").join(components, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(same, "content", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
