@@ -101,12 +101,14 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs, texts):
     assert near_dedup.near_duplicates(no_docs).isEmpty()
 
 
-def test_prefix_pairs_lose_no_link(spark):
+def test_meetings_lose_no_link(spark):
     rnd = np.random.default_rng(3)
     base = np.arange(40)
     sets = {i: np.unique(np.where(rnd.random(40) < 0.12, rnd.integers(100, 10_000, 40), base)) for i in range(30)}
-    rows = [(i, bytearray(s.astype(np.int64).tobytes()), i) for i, s in sets.items()]
-    pairs = near_dedup.prefix_pairs(spark.createDataFrame(rows, "node long, shingles binary, component long"), 80).collect()
+    rows = [(i, bytearray(s.astype(np.int64).tobytes())) for i, s in sets.items()]
+    rare = near_dedup.rare_shingles(spark.createDataFrame(rows, "node long, shingles binary"), 80)
+    alone = spark.createDataFrame([(i, i) for i in sets], "node long, component long")
+    pairs = near_dedup.meetings(rare, alone, 80, everyone=True).collect()
     found = {frozenset((r.src, r.dst)) for r in pairs}
     for a in sets:
         for b in range(a):
