@@ -220,11 +220,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = linked(stars.select("src", F.col("hub.node").alias("dst"), "m", F.col("hub.n_shingles").alias("n")).where("src != dst")).checkpoint()
     components = connected_components(links)
     rare = rare_shingles(sets.join(apart(components), "node", "left_semi"), percent).checkpoint()
-    for everyone in (False, True):
-        found = linked(meetings(rare, components, percent, everyone)).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
+    some = linked(meetings(rare, components, percent, everyone=False)).checkpoint()
+    # For now only nodes without any link so far join the component they met.
+    new = some.join(components.toDF("dst", "component"), "dst").join(components.select(F.col("node").alias("src")), "src", "left_anti")
+    joined = components.union(new.groupBy("src").agg(F.min("component"))).checkpoint()
+    others = linked(meetings(rare, joined, percent, everyone=True)).checkpoint()
+    if not (some.isEmpty() and others.isEmpty()):
+        components = connected_components(links.union(some).union(others))
     same = nodes.select("content", "node").join(components, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "doc_id")).otherwise(F.col("doc_id"))
     return signed.join(same, "content", "left").select(
