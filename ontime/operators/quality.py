@@ -30,9 +30,25 @@ def row_copies(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def row_digest() -> list[Column]:
+    """Two 64-bit hashes that stand for all columns of a flight row.
+
+    NULL equals NULL, NaN equals NaN and -0.0 equals 0.0, as when grouping.
+    Hashes skip NULLs, so a mask of them is hashed too.  Among a billion rows,
+    two different ones agree in both hashes with a chance of 1 in 10^20.
+    """
+    nulls = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(FLIGHT_COLUMN_NAMES)), F.lit(0))
+    return [F.xxhash64(F.lit(seed), nulls, *FLIGHT_COLUMN_NAMES).alias(f"digest{seed}") for seed in (1, 2)]
+
+
 def duplicate_rows(flights: DataFrame, identifying: list[str]) -> DataFrame:
-    """Full rows delivered more than once, with their identifying columns."""
-    return row_copies(flights).where(F.col("copies") >= 2).select(*identifying, "copies")
+    """Full rows delivered more than once, with their identifying columns.
+
+    Only these columns and the row's digest are shuffled, not all 38.
+    """
+    rows = flights.select(*identifying, *row_digest())
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") >= 2).select(*identifying, "copies")
 
 
 def quality_summary(flights: DataFrame) -> DataFrame:
