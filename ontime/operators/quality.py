@@ -24,12 +24,6 @@ def _bad(c: str) -> Column:
     return F.col(c).isNull() | F.isnan(c)
 
 
-def row_copies(flights: DataFrame) -> DataFrame:
-    """One row per distinct full row with ``copies``, its number of
-    occurrences.  NULL equals NULL and NaN equals NaN when grouping."""
-    return flights.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def row_digest() -> list[Column]:
     """Two 64-bit hashes that stand for all columns of a flight row.
 
@@ -51,39 +45,46 @@ def duplicate_rows(flights: DataFrame, identifying: list[str]) -> DataFrame:
     return copies.where(F.col("copies") >= 2).select(*identifying, "copies")
 
 
-def quality_summary(flights: DataFrame) -> DataFrame:
-    """Per stored (year, month): rows, rule failures, exact repeats and kept rows.
-
-    All counters are taken from the distinct full rows weighted by their
-    copies, so one shuffle (the full-row grouping, which also finds the
-    repeats) serves every column.
-    """
-    g = row_copies(flights).withColumn("__parsed", parse_flight_date("fl_date"))
+def checked_rows(flights: DataFrame) -> DataFrame:
+    """One row per distinct full row: its stored year and month, its digest,
+    which rules it fails, and ``copies``, its number of occurrences."""
     parsed = F.col("__parsed")
-    w = F.col("copies")
+    rules = {
+        "missing_year": F.col("year").isNull(),
+        "missing_origin": F.col("origin_airport_id").isNull(),
+        "missing_dest": F.col("dest_airport_id").isNull(),
+        "missing_date": F.col("fl_date").isNull(),
+        "bad_date": F.col("fl_date").isNotNull() & parsed.isNull(),
+        "nan_arr_delay": F.coalesce(F.isnan("arr_delay_new"), F.lit(False)),
+    }
+    kept = ~(rules["missing_year"] | rules["missing_origin"] | rules["missing_dest"]) & parsed.isNotNull()
+    rows = flights.withColumn("__parsed", parse_flight_date("fl_date")).select(
+        "year", "month", *row_digest(), *[rule.alias(name) for name, rule in rules.items()], kept.alias("kept")
+    )
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, w).otherwise(0)).cast("long")
 
-    kept = (
-        F.col("year").isNotNull()
-        & F.col("origin_airport_id").isNotNull()
-        & F.col("dest_airport_id").isNotNull()
-        & parsed.isNotNull()
-    )
-    return g.groupBy("year", "month").agg(
-        F.sum(w).cast("long").alias("rows"),
-        weighted(F.col("year").isNull()).alias("missing_year"),
-        weighted(F.col("origin_airport_id").isNull()).alias("missing_origin"),
-        weighted(F.col("dest_airport_id").isNull()).alias("missing_dest"),
-        weighted(F.col("fl_date").isNull()).alias("missing_date"),
-        weighted(F.col("fl_date").isNotNull() & parsed.isNull()).alias("bad_date"),
-        weighted(F.isnan("arr_delay_new")).alias("nan_arr_delay"),
-        (F.sum(w) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        weighted(kept).alias("kept"),
+def summary_of(checked: DataFrame) -> DataFrame:
+    """Per stored (year, month): rows, rule failures, exact repeats and kept
+    rows, from the distinct rows of :func:`checked_rows`."""
+
+    def rows(rule: str) -> Column:
+        return F.sum(F.when(F.col(rule), F.col("copies")).otherwise(0)).cast("long").alias(rule)
+
+    failures = ["missing_year", "missing_origin", "missing_dest", "missing_date", "bad_date", "nan_arr_delay"]
+    return checked.groupBy("year", "month").agg(
+        F.sum("copies").cast("long").alias("rows"),
+        *[rows(rule) for rule in failures],
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        rows("kept"),
     )
 
 
+def quality_summary(flights: DataFrame) -> DataFrame:
+    """The summary of :func:`summary_of` for a table of flights."""
+    return summary_of(checked_rows(flights))
+
+
 def _checks(rows: list[tuple[str, Column, Column]], name_col: str, a: str, b: str) -> list[Column]:
     return [
         F.struct(F.lit(name).alias(name_col), _count_if(applies).alias(a), _count_if(applies & fails).alias(b))
