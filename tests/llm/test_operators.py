@@ -266,6 +266,14 @@ def test_shards_are_even_and_gapless(spark, docs, no_docs):
     assert sharding.shard(no_docs).isEmpty()
 
 
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, f"text {i // 4}") for i in range(2000)]
+    got = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string"), shards=20).collect()
+    assert len({(r.doc_id // 4, r.shard) for r in got}) == 500
+    sizes = Counter(r.shard for r in got)
+    assert len(sizes) == 20 and max(sizes.values()) - min(sizes.values()) <= 8
+
+
 def test_classifier_ranks_held_out_texts(spark):
     rnd = np.random.default_rng(1)
     good, bad = [f"plain{i} word" for i in range(50)], [f"BUY{i}!! NOW$$" for i in range(50)]
