@@ -164,7 +164,9 @@ def late_arrival_chance(legs: DataFrame) -> DataFrame:
         return known.where("false").select("leg_id", "late", F.lit(None).cast("double").alias("p_late"))
     hasher = FeatureHasher(inputCols=TIMETABLE_FEATURES, outputCol="features", numFeatures=1 << 14)
     model = LogisticRegression(regParam=0.02, maxIter=50, standardization=False)
-    fitted = Pipeline(stages=[hasher, model]).fit(known.where(F.col("day") < held_out[0]))
+    # Each pass of the fit reads its rows from memory, in parts of even size.
+    train = known.where(F.col("day") < held_out[0]).select(*TIMETABLE_FEATURES, "label")
+    fitted = Pipeline(stages=[hasher, model]).fit(train.hint("rebalance"))
     scored = fitted.transform(known.where(F.col("day") >= held_out[0]))
     return scored.select("leg_id", "late", vector_to_array("probability")[1].alias("p_late"))
 

@@ -43,7 +43,11 @@ def schedule_features(valid: DataFrame) -> DataFrame:
 
 
 def train_delay_classifier(train: DataFrame, num_features: int = 1 << 14, reg: float = 0.01):
-    """Fit hashed one-hot schedule features + logistic regression."""
+    """Fit hashed one-hot schedule features + logistic regression.
+
+    Each pass of the fit reads all rows from memory, so they are first dealt
+    into parts of even size, whatever the files they come from.
+    """
     hasher = FeatureHasher(
         inputCols=CATEGORICAL_FEATURES + NUMERIC_FEATURES,
         categoricalCols=CATEGORICAL_FEATURES,
@@ -51,7 +55,8 @@ def train_delay_classifier(train: DataFrame, num_features: int = 1 << 14, reg: f
         numFeatures=num_features,
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
-    return Pipeline(stages=[hasher, lr]).fit(train)
+    needed = train.select(*CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "label")
+    return Pipeline(stages=[hasher, lr]).fit(needed.hint("rebalance"))
 
 
 def score(model, flights: DataFrame) -> DataFrame:

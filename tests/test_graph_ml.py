@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontime.operators import graph
+from ontime.operators import models as learning
 from ontime.plans import models
 
 
@@ -103,3 +104,18 @@ def test_sampled_estimate_intervals_cover_most_true_means(spark, data_root):
     if j.count() == 0:
         pytest.skip("no group large enough at this scale")
     assert covered > 0.8
+
+
+def test_classifier_trains_on_even_parts_of_one_large_file(spark, monkeypatch):
+    row = "'AA' op_unique_carrier, string(id % 50) origin_airport_id, '2' dest_airport_id, '1' month, '3' day_of_week, double(id) distance, double(id % 90) dep_delay_new, double(id % 2) label"
+    flights = spark.range(0, 20_000, 1, 1).selectExpr(*row.split(", "))
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda self, train: train.rdd.glom().map(len).collect())
+    sizes = [f"spark.sql.adaptive.{name}" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    for size in sizes:
+        spark.conf.set(size, "32k")
+    try:
+        parts = learning.train_delay_classifier(flights)
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert sum(parts) == 20_000 and max(parts) < 10_000
