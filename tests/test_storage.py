@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ontime.operators import loads
 from ontime.operators.report import route_month_report
@@ -183,3 +184,15 @@ def test_of_two_loads_at_once_neither_is_lost(spark, tables, scratch, monkeypatc
     loads.load_period(spark, more(1).where("op_carrier_fl_num % 3 = 0"), carriers, airports, path)
     assert _rows(loads.read_report_table(spark, path)) == _rows(loads.read_report_table(spark, whole))
     assert snapshots.version(spark, path).number == 3
+
+
+def test_large_month_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("2022 year", "1 month", "id", "sha2(string(id), 256) text")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        loads = snapshots.add_files(rows, str(tmp_path), ["year", "month"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert list(loads) == ["year=2022/month=1"]
+    assert len(list(tmp_path.glob("data/*/year=2022/month=1/*.parquet"))) > 1
+    assert snapshots.read(spark, str(tmp_path), T.StructType.fromDDL("id long, year int, month int"), loads).distinct().count() == 80_000
