@@ -54,6 +54,17 @@ def test_a_chain_of_thousands_is_one_component(spark):
     assert [r.component for r in found.select("component").distinct().collect()] == [0]
 
 
+def test_components_of_few_edges_are_kept_in_one_file(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = graph.connected_components(spark.range(100).selectExpr("id as src", "id + 1 as dst"))
+        assert found.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(setting)
+    assert {r.component for r in found.collect()} == {0}
+
+
 def test_bfs_levels_per_graph(spark):
     links = spark.createDataFrame(
         [(1, 10, 11), (1, 11, 12), (1, 10, 12), (1, 12, 13), (2, 11, 10), (2, 10, 14)], "g int, src int, dst int"
